@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 # joined with a shuffle instead.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Groups with at most this many distinct values (by sketch estimate, which errs by a few
+# percent) use Spark's exact percentile aggregate, whose buffer holds one entry per distinct
+# value; larger groups use the distributed ranking path.
+SMALL_DOMAIN = 50_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -80,18 +85,71 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[
 
 
 def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, small_domain: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (group, prob).
 
     ``long`` holds one value per row; NULL values are ignored. The quantile at ``p`` over
     ``n`` sorted values sits at position ``(n - 1) * p`` between the two nearest values, the
     definition NumPy and pandas use by default. Returns ``by``, ``prob``, ``n`` and ``quantile``
     (a double, NULL for an empty group).
+
+    Groups whose estimated number of distinct values is at most ``small_domain`` are
+    answered by Spark's exact ``percentile`` aggregate in one pass; others go through the
+    distributed ranking, which never holds a group's values on one task.
     """
+    if small_domain is None:
+        small_domain = SMALL_DOMAIN
     by = list(by)
     if not by:
         return exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], value, probs,
-                               buckets).drop("_all")
+                               buckets, small_domain).drop("_all")
+    domain = (long.groupBy(*by).agg(F.approx_count_distinct(value, 0.02).alias("_d"))
+              .collect())
+    small = [tuple(r[c] for c in by) for r in domain if r["_d"] <= small_domain]
+    large = [tuple(r[c] for c in by) for r in domain if r["_d"] > small_domain]
+    parts = []
+    if small:
+        parts.append(_percentile_small(_only(long, by, small), by, value, probs))
+    if large:
+        parts.append(_quantiles_ranked(_only(long, by, large), by, value, probs, buckets))
+    if not parts:
+        return _percentile_small(long, by, value, probs)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _only(long: DataFrame, by: list[str], keys: list[tuple]) -> DataFrame:
+    if len(by) == 1:
+        return long.where(F.col(by[0]).isin([k[0] for k in keys]))
+    cond = None
+    for k in keys:
+        c = None
+        for name, v in zip(by, k):
+            term = F.col(name).eqNullSafe(F.lit(v))
+            c = term if c is None else c & term
+        cond = c if cond is None else cond | c
+    return long.where(cond)
+
+
+def _percentile_small(long: DataFrame, by: list[str], value: str, probs: Sequence[float]
+                      ) -> DataFrame:
+    """Exact interpolated quantiles with Spark's percentile aggregate (small domains)."""
+    agg = long.groupBy(*by).agg(
+        F.count(value).alias("n"),
+        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
+        .alias("_q"))
+    pairs = F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"),
+                                   F.col("_q").alias("quantile"))).alias("_z")
+    return agg.select(*by, "n", pairs).select(
+        *by, F.col("_z.prob").alias("prob"), "n",
+        F.when(F.col("n") > 0, F.col("_z.quantile")).alias("quantile"))
+
+
+def _quantiles_ranked(long: DataFrame, by: list[str], value: str, probs: Sequence[float],
+                      buckets: int | None) -> DataFrame:
+    """Exact interpolated quantiles through distributed ranks (any domain size)."""
     counts = (long.where(F.col(value).isNotNull())
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
     ranked = prefix_sums(counts, by, value, ["_n"], buckets=buckets)

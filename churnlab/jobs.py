@@ -267,3 +267,264 @@ def approx_distinct_service_calls(spark, tables_dir, as_of=None, rsd: float = 0.
     rows = W.usage_lookback_rows(read_table(spark, tables_dir, "usage_data"), as_of)
     return rows.groupBy("customer_id").agg(
         F.approx_count_distinct("service_call_id", rsd).alias("service_calls_estimate"))
+
+
+# ---------------------------------------------------------------- preparation
+
+def charge_features(spark, tables_dir):
+    """Derived charge features of every customer, from exact decimals to doubles."""
+    from churnlab.operators.prepare import charge_features as charges
+    return charges(_customers(spark, tables_dir), tenure="tenure_months").select(
+        "customer_id", "total_charges_estimated", "charges_per_tenure", "charges_ratio")
+
+
+def tenure_groups(spark, tables_dir):
+    from churnlab.operators.prepare import tenure_groups as groups
+    return groups(_customers(spark, tables_dir), "tenure_months").select(
+        "customer_id", "tenure_group", "tenure_group_code")
+
+
+def impute_median(spark, tables_dir):
+    from churnlab.plans.training import impute_median as fill
+    return fill(_customers(spark, tables_dir))
+
+
+def approx_impute_median(spark, tables_dir):
+    from churnlab.plans.training import impute_median as fill
+    return fill(_customers(spark, tables_dir), approx=True)
+
+
+def impute_mode(spark, tables_dir):
+    from churnlab.plans.training import impute_mode as fill
+    return fill(_customers(spark, tables_dir))
+
+
+def encode_categories(spark, tables_dir):
+    from churnlab.plans.training import encode_categories as encode
+    return encode(_customers(spark, tables_dir))
+
+
+def encode_target(spark, tables_dir):
+    from churnlab.operators.prepare import encode_target as encode
+    return encode(_customers(spark, tables_dir), "churn_flag")
+
+
+def stratified_split(spark, tables_dir, test_size: float = 0.2, seed: int = 42):
+    from churnlab.operators.prepare import stratified_split as split
+    rows = _customers(spark, tables_dir).select(
+        "customer_id", F.col("churn_flag").cast("int").alias("label"))
+    return split(rows, "customer_id", "label", test_size, seed).select(
+        "customer_id", "label", "split")
+
+
+def cv_fold_assignment(spark, tables_dir, seed: int = 42, folds: int = 5):
+    from churnlab.operators.prepare import stratified_split as split
+    rows = _customers(spark, tables_dir).select(
+        "customer_id", F.col("churn_flag").cast("int").alias("label"))
+    return split(rows, "customer_id", "label", 0.2, seed, folds).where(
+        F.col("split") == "train").select("customer_id", "label", "fold")
+
+
+def standard_scale(spark, tables_dir, seed: int = 42):
+    """Imputed age, tenure and charges of labelled customers, standardised with the mean and
+    population deviation of the training rows."""
+    from churnlab.operators.prepare import fit_scaler, stratified_split as split
+    from churnlab.plans.training import impute_median as fill
+    customers = _customers(spark, tables_dir)
+    cols = ["age", "tenure_months", "monthly_charges", "total_charges"]
+    labelled = customers.select("customer_id", F.col("churn_flag").cast("int").alias("label"))
+    parts = split(labelled, "customer_id", "label", 0.2, seed).select("customer_id", "split")
+    rows = fill(customers).join(parts, "customer_id", "inner")
+    scaler = fit_scaler(rows.where(F.col("split") == "train"), cols)
+    return rows.select("customer_id", "split", *scaler.columns(cols))
+
+
+def churn_preprocessing(spark, tables_dir):
+    from churnlab.plans.training import churn_preprocessing as prep
+    return prep(_customers(spark, tables_dir))
+
+
+def feature_creation(spark, tables_dir):
+    from churnlab.plans.training import churn_preprocessing as prep, feature_creation as make
+    return make(prep(_customers(spark, tables_dir)))
+
+
+def feature_matrix(spark, tables_dir):
+    from churnlab.plans.training import churn_preprocessing as prep, feature_matrix as matrix
+    return matrix(prep(_customers(spark, tables_dir)))
+
+
+def model_data_preparation(spark, tables_dir, seed: int = 42):
+    from churnlab.plans.training import model_data_preparation as prepare
+    return prepare(_customers(spark, tables_dir), seed)
+
+
+# ---------------------------------------------------------------- models on the customer table
+
+def _customer_training(spark, tables_dir, seed=42, with_cv=True):
+    from churnlab.plans import training as T
+    prepared = T.model_data_preparation(_customers(spark, tables_dir), seed)
+    return prepared, T
+
+
+def logistic_regression_fit(spark, tables_dir, seed: int = 42):
+    """Coefficients of the L2 logistic regression on the scaled training features."""
+    from churnlab.operators import models as ML
+    prepared, T = _customer_training(spark, tables_dir, seed)
+    spec = ML.DEFAULT_SPECS[0]
+    model = ML.fit(spec, prepared.where(F.col("split") == "train"))
+    rows = ML.logistic_coefficients(model, T.CUSTOMER_FEATURE_NAMES)
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+def _tree_fit(spark, tables_dir, index: int, size_col: str, seed: int = 42):
+    from churnlab.operators import models as ML
+    prepared, _ = _customer_training(spark, tables_dir, seed)
+    spec = ML.DEFAULT_SPECS[index]
+    model = ML.fit(spec, prepared.where(F.col("split") == "train"))
+    scored = ML.predict(model, spec, prepared, keep=("label", "split"))
+    aucs = E.roc_auc(scored.withColumnRenamed("label", "actual"), by="split")
+    wide = aucs.groupBy().agg(
+        F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("test_auc"),
+        F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("train_auc"))
+    return wide.select(F.lit(spec.name).alias("model_name"),
+                       F.lit(spec.trees).cast("int").alias(size_col), "test_auc", "train_auc")
+
+
+def random_forest_fit(spark, tables_dir, seed: int = 42):
+    """A 100-tree forest on the unscaled features, with exact train and test AUC."""
+    return _tree_fit(spark, tables_dir, 1, "trees", seed)
+
+
+def gradient_boosting_fit(spark, tables_dir, seed: int = 42):
+    """100 boosting stages of depth-3 trees, with exact train and test AUC."""
+    return _tree_fit(spark, tables_dir, 2, "stages", seed)
+
+
+def cross_validation_auc(spark, tables_dir, seed: int = 42):
+    from churnlab.operators import models as ML
+    prepared, _ = _customer_training(spark, tables_dir, seed)
+    return ML.cross_validate(ML.DEFAULT_SPECS, prepared.where(F.col("split") == "train"))
+
+
+def churn_predictions(spark, tables_dir, seed: int = 42):
+    prepared, T = _customer_training(spark, tables_dir, seed)
+    models = T.fit_models(prepared)
+    return T.test_predictions(models, prepared).select(
+        "customer_id", "model_name", "predicted_churn", "churn_probability")
+
+
+def _customer_run(spark, tables_dir, seed=42):
+    prepared, T = _customer_training(spark, tables_dir, seed)
+    return T.train_models(prepared, T.CUSTOMER_FEATURE_NAMES)
+
+
+def model_leaderboard(spark, tables_dir, seed: int = 42):
+    return _customer_run(spark, tables_dir, seed).leaderboard
+
+
+def feature_importance(spark, tables_dir, seed: int = 42, k: int = 10):
+    """Top features of the chosen model by impurity importance; none for a linear winner."""
+    from churnlab.operators import models as ML
+    run = _customer_run(spark, tables_dir, seed)
+    schema = "rank int, feature string, importance double"
+    if run.best == "logistic_regression":
+        return spark.createDataFrame([], schema)
+    pairs = ML.impurity_importances(run.models[run.best], run.feature_names)
+    top = sorted(pairs, key=lambda p: (-p[1], p[0]))[:k]
+    return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(top)], schema)
+
+
+# ---------------------------------------------------------------- feature-table training
+
+def _feature_run(spark, tables_dir, as_of=None, seed: int = 42):
+    from churnlab.plans import training as T
+    features = churn_features(spark, tables_dir, as_of)
+    prepared, prep = T.prepare_feature_rows(features, seed)
+    run = T.train_models(prepared, prep.names)
+    return features, prepared, prep, run, T
+
+
+def churn_model_training(spark, tables_dir, as_of=None, seed: int = 42,
+                         output: str | None = None):
+    """End to end: feature table, training-fitted preparation, three models with
+    cross-validation, the best by test AUC, and its scored test rows written as CSV."""
+    from churnlab.sources.csv import csv_save
+    from churnlab.sources.storage import job_folder
+    _, _, _, run, T = _feature_run(spark, tables_dir, as_of, seed)
+    scored = T.scored_test_rows(run).persist()
+    folder = output or job_folder(spark, "churn_model_training")
+    csv_save(scored.drop("customer_id"), f"{folder}/scored_test_rows")
+    run.leaderboard.write.mode("overwrite").parquet(f"{folder}/leaderboard")
+    return scored
+
+
+def churn_risk_scoring(spark, tables_dir, as_of=None, seed: int = 42,
+                       scores_table: str | None = None):
+    """Score every feature-table customer with the chosen model and append the scores, with
+    a scoring time, to the stored score table."""
+    from churnlab.functions.clock import resolve_as_of, ts_literal
+    from churnlab.sources.storage import job_folder
+    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed)
+    scored = T.score_rows(run, T.prepare_for_scoring(features, prep)).persist()
+    table = scores_table or job_folder(spark, "churn_scores")
+    (scored.select("customer_id", "model_name",
+                   F.current_timestamp().cast("timestamp_ntz").alias("scored_at"),
+                   "churn_probability", "predicted_churn")
+     .write.mode("append").parquet(table))
+    return scored.select("customer_id", "model_name", "churn_probability", "predicted_churn",
+                         "risk_category")
+
+
+def unlabelled_customer_scoring(spark, tables_dir, as_of=None, seed: int = 42):
+    """Probabilities for customers without a label, from models trained on labelled ones."""
+    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed)
+    unlabelled = features.where(F.col("churn").isNull())
+    scored = T.score_rows(run, T.prepare_for_scoring(unlabelled, prep))
+    return scored.select("customer_id", "churn_probability", "predicted_churn")
+
+
+def churn_results_export(spark, tables_dir, output: str | None = None):
+    """Best stored model's labelled scores with risk bands, written as one headed CSV folder;
+    returns the rows read back from the written files."""
+    from churnlab.sources.csv import csv_save
+    from churnlab.sources.storage import job_folder
+    scored = _scored(spark, tables_dir)
+    best = E.best_model_name(scored)
+    rows = E.results_rows(scored.join(best, "model_name", "left_semi"))
+    path = csv_save(rows, output or job_folder(spark, "churn_results_export"))
+    return (spark.read.option("header", True).schema(
+        "actual_churn int, predicted_churn int, churn_probability double, risk_category string")
+        .csv(path))
+
+
+# ---------------------------------------------------------------- back-test snapshots
+
+def monthly_signal_snapshots(spark, tables_dir, first: str = "2024-01-01",
+                             months: int = 12, output: str | None = None):
+    """Monthly point-in-time signal history, written with one partition per snapshot date
+    (a rerun replaces only the dates it computes); returns the stored rows."""
+    from churnlab.plans.snapshots import signal_snapshots, write_snapshots
+    from churnlab.sources.storage import job_folder
+    snaps = signal_snapshots(load_tables(spark, tables_dir), first, months)
+    path = output or job_folder(spark, "monthly_signal_snapshots")
+    write_snapshots(snaps, path)
+    return spark.read.parquet(path).select(
+        F.col("snapshot_date").cast("date"), "customer_id", "late_payments_count",
+        "total_support_tickets", "competitor_offers_received", "days_since_last_login",
+        "engagement_level", "churn")
+
+
+def dashboard_tables_refresh(spark, tables_dir, as_of=None, output: str | None = None):
+    """Rebuild the dashboard tables and report what was written."""
+    from churnlab.plans.dashboard import refresh_dashboard
+    from churnlab.sources.storage import job_folder
+    tables = load_tables(spark, tables_dir)
+    scores = read_table(spark, tables_dir, "churn_scores")
+    return refresh_dashboard(tables, scores, output or job_folder(spark, "dashboard"), as_of)
+
+
+def csv_customers(spark, csv_path: str):
+    """Customers read back from a headed CSV export; the label column must be present."""
+    from churnlab.sources.csv import csv_load
+    return csv_load(spark, csv_path, required=["customer_id", "churn_flag"])

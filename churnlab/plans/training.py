@@ -132,11 +132,12 @@ def model_data_preparation(customers: DataFrame, seed: int = 42, persist: bool =
     rows = derived.select("customer_id", F.col("churn_flag").cast("int").alias("label"),
                           _vector(CUSTOMER_FEATURE_NAMES).alias("features"))
     split = P.stratified_split(rows, "customer_id", "label", 0.2, seed)
+    if persist:
+        split = _persist(split)
     size = len(CUSTOMER_FEATURE_NAMES)
     means, stds = P.fit_array_scaler(split.where(F.col("split") == "train"), "features", size)
-    out = split.select("customer_id", "label", "split", "fold", "features",
-                       P.scale_array("features", means, stds).alias("scaled_features"))
-    return _persist(out) if persist else out
+    return split.select("customer_id", "label", "split", "fold", "features",
+                        P.scale_array("features", means, stds).alias("scaled_features"))
 
 
 # ---------------------------------------------------------------- feature table
@@ -199,11 +200,13 @@ def prepare_feature_rows(features: DataFrame, seed: int = 42, persist: bool = Tr
     codes = P.fit_codes(P.apply_fills(train.select(*text), modes), text) if text else {}
     prep = FeaturePreparation(numeric, text, medians, modes, codes)
     rows = _apply_feature_prep(split, prep)
+    if persist:
+        rows = _persist(rows)
     prep.means, prep.stds = P.fit_array_scaler(rows.where(F.col("split") == "train"),
                                                "features", len(prep.names))
     out = rows.withColumn("scaled_features",
                           P.scale_array("features", prep.means, prep.stds))
-    return (_persist(out) if persist else out), prep
+    return out, prep
 
 
 def prepare_for_scoring(features: DataFrame, prep: FeaturePreparation) -> DataFrame:
@@ -245,16 +248,24 @@ def test_predictions(models: dict, prepared: DataFrame,
 
 def train_models(prepared: DataFrame, feature_names: Sequence[str],
                  specs: Sequence[ML.ModelSpec] = ML.DEFAULT_SPECS, with_cv: bool = True,
-                 select_by: str = "test_auc") -> TrainingRun:
+                 select_by: str = "test_auc", parallelism: int = 8) -> TrainingRun:
     """Fit every model on the training rows, cross-validate, score the test rows and pick
-    the best by test AUC (ties go to the earlier model)."""
-    models = fit_models(prepared, specs)
+    the best by test AUC (ties go to the earlier model).
+
+    The full fits and the fold fits are independent, so they are submitted together from a
+    thread pool and Spark runs their jobs side by side.
+    """
+    train = prepared.where(F.col("split") == "train")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = [pool.submit(ML.fit, s, train) for s in specs]
+        cv_future = pool.submit(ML.cross_validate, specs, train, parallelism=parallelism) \
+            if with_cv else None
+        models = {s.name: f.result() for s, f in zip(specs, fitted)}
+        cv = cv_future.result() if cv_future is not None else None
     preds = test_predictions(models, prepared, specs).persist()
     aucs = roc_auc(preds.withColumnRenamed("label", "actual")).select(
         "model_name", F.col("auc").alias("test_auc"))
-    if with_cv:
-        cv = ML.cross_validate(specs, prepared.where(F.col("split") == "train"))
-    else:
+    if cv is None:
         cv = prepared.sparkSession.createDataFrame(
             [(s.name, 0, None, None) for s in specs],
             "model_name string, folds int, cv_mean double, cv_std double")

@@ -16,16 +16,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only when unset."""
+    """The session's shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` is read from the session; when it is unset and no checkpoint
+    folder was registered either, a fresh local folder is registered (laptop or test use).
+    """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="churnlab-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="churnlab-checkpoints-")
+    sc.setCheckpointDir(root)
     return root
 
 
