@@ -528,3 +528,55 @@ def csv_customers(spark, csv_path: str):
     """Customers read back from a headed CSV export; the label column must be present."""
     from churnlab.sources.csv import csv_load
     return csv_load(spark, csv_path, required=["customer_id", "churn_flag"])
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_folders(spark, job):
+    from churnlab.sources.storage import job_folder
+    root = job_folder(spark, job)
+    return f"{root}/output", f"{root}/checkpoint", root
+
+
+def streaming_engagement_metrics(spark, tables_dir, as_of=None):
+    """Stream app activity into per-customer engagement measures; returns the output table."""
+    from churnlab.streaming import measures as SM
+    from churnlab.streaming.sinks import stream_table
+    out, ckpt, _ = _stream_folders(spark, "streaming_engagement_metrics")
+    source = stream_table(spark, f"{tables_dir}/engagement_analytics.parquet")
+    _, sink = SM.run_engagement_metrics(spark, source, out, ckpt, as_of)
+    schema = SM.engagement_stream(spark.read.parquet(
+        f"{tables_dir}/engagement_analytics.parquet"), as_of).schema
+    return SM.engagement_view(sink.read(spark, schema), as_of)
+
+
+def streaming_payment_risk(spark, tables_dir, as_of=None):
+    from churnlab.streaming import measures as SM
+    from churnlab.streaming.sinks import stream_table
+    out, ckpt, _ = _stream_folders(spark, "streaming_payment_risk")
+    source = stream_table(spark, f"{tables_dir}/payments.parquet")
+    _, sink = SM.run_payment_risk(spark, source, out, ckpt, as_of)
+    schema = "customer_id bigint, late_payments_count bigint, payment_failures bigint"
+    return SM.payment_risk_view(sink.read(spark, schema))
+
+
+def streaming_support_load(spark, tables_dir):
+    from churnlab.streaming import measures as SM
+    from churnlab.streaming.sinks import stream_table
+    out, ckpt, _ = _stream_folders(spark, "streaming_support_load")
+    source = stream_table(spark, f"{tables_dir}/support_tickets.parquet")
+    _, sink = SM.run_support_load(spark, source, out, ckpt)
+    schema = ("customer_id bigint, created_date date, tickets bigint, escalated bigint, "
+              "open_tickets bigint")
+    return sink.read(spark, schema).select("customer_id", "created_date", "tickets",
+                                           "escalated", "open_tickets")
+
+
+def streaming_competitor_alerts(spark, tables_dir, as_of=None):
+    from churnlab.streaming.alerts import run_competitor_alerts
+    from churnlab.streaming.sinks import stream_table
+    out, ckpt, root = _stream_folders(spark, "streaming_competitor_alerts")
+    source = stream_table(spark, f"{tables_dir}/customer_interactions.parquet")
+    _, sink = run_competitor_alerts(spark, source, out, f"{root}/alerts", ckpt, as_of)
+    schema = "customer_id bigint, offers bigint, alert_time timestamp_ntz"
+    return sink.table.read(spark, schema).select("customer_id", "offers", "alert_time")
