@@ -29,11 +29,25 @@ BROADCAST_ROW_LIMIT = 200_000
 SMALL_DOMAIN = 50_000
 
 
+# Most buckets per group: with a few hundred buckets a group of a billion rows still leaves
+# only a few million rows to each in-bucket window, and the per-row bucket search stays short.
+MAX_BUCKETS = 256
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return max(1, int(buckets))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(parts, 4096))
+    return max(2, min(parts, MAX_BUCKETS))
+
+
+def _count_below(value, bounds: str, lo: int, hi: int):
+    """Number of sorted ``bounds`` below ``value``, by binary search (log2 steps per row)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(F.col(bounds)[mid] < value, _count_below(value, bounds, mid + 1, hi)) \
+        .otherwise(_count_below(value, bounds, lo, mid))
 
 
 def _join_small(big: DataFrame, small: DataFrame, on: list[str], rows: int) -> DataFrame:
@@ -63,8 +77,8 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[
         groups = bounds.count()
         rows = _join_small(df, bounds, by, groups)
         rows = rows.withColumn(
-            "_bucket",
-            F.size(F.filter("_bounds", lambda b: b < F.col(order).cast("double")))).drop("_bounds")
+            "_bucket", _count_below(F.col(order).cast("double"), "_bounds", 0, len(probs))
+        ).drop("_bounds")
     else:
         groups = 1
         rows = df.withColumn("_bucket", F.lit(0))

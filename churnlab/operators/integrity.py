@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlab.functions.clock import resolve_as_of, ts_literal
 from churnlab.sources.tables import SOURCE_TABLES
@@ -39,6 +40,33 @@ class IntegrityError(ValueError):
     """The customer table breaks the one-row-per-id precondition of the feature joins."""
 
 
+# Most candidate row hashes broadcast to the exact repeat check; beyond it they are joined
+# with a shuffle (adaptive execution splits a hot hash).
+CANDIDATE_BROADCAST_LIMIT = 2_000_000
+
+
+def repeated_groups(df: DataFrame) -> DataFrame:
+    """Distinct rows stored more than once, with their count ``_k`` (NULLs compare equal).
+
+    Rows are first grouped by a 64-bit hash of all columns, which shuffles 16 bytes per row
+    instead of whole rows (free-text columns can be long); only rows whose hash occurs
+    twice or more are then grouped exactly on all columns, so a hash collision can never
+    count as a repeat. Copies collapse map-side in the partial aggregates, so even a row
+    stored millions of times stays cheap.
+    """
+    cols = df.columns
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1") \
+        .select("_h")
+    n = candidates.count()
+    if n == 0:
+        schema = T.StructType(list(df.schema.fields) + [T.StructField("_k", T.LongType())])
+        return df.sparkSession.createDataFrame([], schema)
+    side = F.broadcast(candidates) if n <= CANDIDATE_BROADCAST_LIMIT else candidates
+    rows = hashed.join(side, "_h", "left_semi").drop("_h")
+    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).where("_k > 1")
+
+
 def _checks(name: str, df: DataFrame, customer_ids: DataFrame, as_of) -> dict[str, Column]:
     """Row-level predicates of the checks that can be decided row by row."""
     date_col = F.col(DATE_COLUMNS[name])
@@ -52,14 +80,11 @@ def _table_report(name: str, df: DataFrame, customer_ids: DataFrame, as_of) -> D
     checks = _checks(name, df, customer_ids, as_of)
     simple = df.agg(*[F.count_if(c).alias(k) for k, c in checks.items()],
                     F.count(F.lit(1)).alias("_rows"))
-    # Repeats: rows minus distinct rows, with NULLs equal. Copies collapse map-side in the
-    # partial aggregate, so even a row stored millions of times is cheap to count.
-    repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k")).agg(
+    repeats = repeated_groups(df).agg(
         F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("repeated_row"))
     if name == "customers":
-        fourth = df.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("_k")).agg(
-            F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("duplicate_key"))
+        fourth = df.agg((F.count(F.lit(1)) - F.count_distinct("customer_id"))
+                        .alias("duplicate_key"))
         fourth_name = "duplicate_key"
     else:
         fourth = (df.where(F.col("customer_id").isNotNull())
@@ -107,7 +132,7 @@ def quarantine_rows(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
             parts.append(df.where(cond).select(F.lit(name).alias("table_name"),
                                                F.lit(check).alias("check_name"),
                                                row_json.alias("row_json")))
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k")).where("_k > 1")
+        copies = repeated_groups(df)
         parts.append(copies.select(
             F.lit(name).alias("table_name"), F.lit("repeated_row").alias("check_name"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
