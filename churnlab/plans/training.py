@@ -43,9 +43,13 @@ NON_FEATURE_COLUMNS = ["customer_id", "churn", "created_date", "last_update_date
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
+    """Spread the rows over the shuffle partitions by customer, in a fixed order within each
+    partition (so seeded sampling in the tree learners is reproducible), and cut lineage
+    with a reliable checkpoint in the session's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = df.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
+    return spread.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- customer table
