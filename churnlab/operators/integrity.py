@@ -40,11 +40,6 @@ class IntegrityError(ValueError):
     """The customer table breaks the one-row-per-id precondition of the feature joins."""
 
 
-# Most candidate row hashes broadcast to the exact repeat check; beyond it they are joined
-# with a shuffle (adaptive execution splits a hot hash).
-CANDIDATE_BROADCAST_LIMIT = 2_000_000
-
-
 def repeated_groups(df: DataFrame) -> DataFrame:
     """Distinct rows stored more than once, with their count ``_k`` (NULLs compare equal).
 
@@ -52,18 +47,15 @@ def repeated_groups(df: DataFrame) -> DataFrame:
     instead of whole rows (free-text columns can be long); only rows whose hash occurs
     twice or more are then grouped exactly on all columns, so a hash collision can never
     count as a repeat. Copies collapse map-side in the partial aggregates, so even a row
-    stored millions of times stays cheap.
+    stored millions of times stays cheap. The candidate hashes are semi-joined without a
+    hint: adaptive execution broadcasts them when their measured size is small and keeps a
+    shuffle join (splitting a hot hash) otherwise.
     """
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
     candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1") \
         .select("_h")
-    n = candidates.count()
-    if n == 0:
-        schema = T.StructType(list(df.schema.fields) + [T.StructField("_k", T.LongType())])
-        return df.sparkSession.createDataFrame([], schema)
-    side = F.broadcast(candidates) if n <= CANDIDATE_BROADCAST_LIMIT else candidates
-    rows = hashed.join(side, "_h", "left_semi").drop("_h")
+    rows = hashed.join(candidates, "_h", "left_semi").drop("_h")
     return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).where("_k > 1")
 
 
@@ -128,10 +120,12 @@ def quarantine_rows(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     for name in SOURCE_TABLES:
         df = tables[name]
         row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        for check, cond in _checks(name, df, ids, as_of).items():
-            parts.append(df.where(cond).select(F.lit(name).alias("table_name"),
-                                               F.lit(check).alias("check_name"),
-                                               row_json.alias("row_json")))
+        # Row-level checks in one scan: each row lists the checks it fails.
+        failed = F.filter(F.array(*[F.when(cond, F.lit(check))
+                                    for check, cond in _checks(name, df, ids, as_of).items()]),
+                          lambda c: c.isNotNull())
+        parts.append(df.select(F.explode(failed).alias("check_name"), row_json.alias("row_json"))
+                     .select(F.lit(name).alias("table_name"), "check_name", "row_json"))
         copies = repeated_groups(df)
         parts.append(copies.select(
             F.lit(name).alias("table_name"), F.lit("repeated_row").alias("check_name"),
