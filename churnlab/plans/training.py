@@ -43,12 +43,17 @@ NON_FEATURE_COLUMNS = ["customer_id", "churn", "created_date", "last_update_date
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Spread the rows over the shuffle partitions by customer, in a fixed order within each
-    partition (so seeded sampling in the tree learners is reproducible), and cut lineage
-    with a reliable checkpoint in the session's shared checkpoint folder."""
+    """Spread the rows by customer, in a fixed order within each partition (so seeded
+    sampling in the tree learners is reproducible), and cut lineage with a reliable
+    checkpoint in the session's shared checkpoint folder.
+
+    The repartition names no partition count, so adaptive execution sizes the partitions to
+    its advisory size: a few megabytes of training rows stay in one partition (every MLlib
+    pass is then one task, not one per shuffle partition), while a large table is spread
+    over as many partitions as its size needs.
+    """
     checkpoint_root(df.sparkSession)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = df.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
+    spread = df.repartition("customer_id").sortWithinPartitions("customer_id")
     return spread.checkpoint(eager=True)
 
 
