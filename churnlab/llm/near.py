@@ -7,8 +7,9 @@ similarity if they share enough of their first ones. Partial products are summed
 pairs below the bound that their sizes give are discarded before any text is compared.
 
 Equal sets are one row of the matrix. Of a group of near copies, each set is first compared with
-one other; pairs that are connected by then need no comparison, so a large group costs about one
-comparison per member. What remains is compared pair by pair, so no link between components is lost.
+one other, then with a few more; pairs that are connected by then need no comparison, so a large
+group costs a few comparisons per member. What remains is compared pair by pair, so no link
+between components is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from churnlab.llm.stored import stored
 SLOTS_LOG2 = 20
 _SHIFT = np.uint64(64 - SLOTS_LOG2)
 _PARTS = 64
+#: Sets of each n-gram that its other sets are compared with before all remaining pairs are.
+PARTNERS = 12
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +146,26 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _hubs(postings: DataFrame, partners: int) -> DataFrame:
+    """For each n-gram, up to ``partners`` of the most central sets that have it."""
+    fields = F.struct(*[c for c in postings.columns if c != "shingle"])
+    turns = [F.max_by(fields, F.struct(
+        F.col("central") * (1 + F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 5000), "node"))
+        for turn in range(partners)]
+    return (postings.groupBy("shingle").agg(F.array_distinct(F.array(*turns)).alias("hubs"))
+            .select("shingle", F.explode("hubs").alias("hub")).select("shingle", "hub.*"))
+
+
+def _apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
+    """The postings of n-grams that occur in more than one component, with the components."""
+    placed = (postings.join(joined, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    mixed = (placed.groupBy("shingle").agg(F.min("component").alias("least"),
+                                           F.max("component").alias("most"))
+             .where("least != most").select("shingle"))
+    return stored(placed.join(mixed, "shingle"), "near_apart")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by near-equal sets of n-grams of words.
 
@@ -172,22 +195,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     held = owners.join(shared.select("node").distinct(), "node")
     held = stored(texts.join(held, "doc_id").dropDuplicates(["node"]).select("node", "text"), "near_texts")
 
-    # One comparison per set: with the set that shares most of its first n-grams, among the
-    # smallest of each n-gram's sets.
-    hubs = (shared.groupBy("shingle").agg(F.min(F.struct("node", "n")).alias("hub"))
-            .select("shingle", "hub.node", "hub.n"))
-    best = (_product(shared, hubs, percent, "node_a != node_b").groupBy("a")
+    # A set that shares much of what it lists is close to the middle of its group, and many
+    # others are near it. First every set is compared with one such set, then, where a large
+    # group is still apart, with a few more.
+    central = shared.groupBy("node").agg((F.count("*") / F.first("n")).alias("central"))
+    shared = stored(shared.join(central, "node"), "near_central")
+    best = (_product(shared, _hubs(shared, 1), percent, "node_a != node_b").groupBy("a")
             .agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     links = stored(_linked(best, held, size, percent), "near_links")
-    joined = components(links)
+    mixed = _apart(shared, components(links))
+    more = (_product(mixed, _hubs(mixed, PARTNERS), percent, "component_a != component_b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = stored(links.unionByName(_linked(more, held, size, percent)), "near_links")
 
     # Every pair that is not connected yet.
-    placed = (shared.join(joined, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = (placed.groupBy("shingle").agg(F.min("component").alias("least"),
-                                           F.max("component").alias("most"))
-             .where("least != most").select("shingle"))
-    mixed = stored(placed.join(mixed, "shingle"), "near_mixed")
+    mixed = _apart(mixed.drop("component"), components(links))
     rest = _product(mixed, mixed, percent, "node_a < node_b and component_a != component_b")
     joined = components(links.unionByName(_linked(rest, held, size, percent)))
 
