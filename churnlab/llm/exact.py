@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 from churnlab.llm.words import SPACES, whole_text
 from churnlab.sources.storage import job_folder
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+#: State on disk; changes are checkpointed rather than whole stores, and no space is set aside
+#: for files that stay small in each of many stores.
+_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def packed(text: str | Column = "text") -> Column:
@@ -43,14 +49,19 @@ def _update_groups(arrivals: DataFrame, folder: str) -> None:
         (batch.withColumn("batch", F.lit(number)).write.mode("overwrite")
          .parquet(f"{folder}/groups/batch_{number}"))
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (groups.writeStream.outputMode("update").trigger(availableNow=True)
          .option("checkpointLocation", f"{folder}/state").foreachBatch(write)
          .start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def exact_duplicates(docs: DataFrame, folder: str | None = None, content: DataFrame | None = None,
