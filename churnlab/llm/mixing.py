@@ -20,7 +20,7 @@ from churnlab.llm.stored import stored
 from churnlab.llm.words import word_count
 
 #: Documents in a slice of a queue, about.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
