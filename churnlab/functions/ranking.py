@@ -19,41 +19,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of (group, bucket) rows the helper broadcasts; beyond it the small tables are
-# joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
 
-# Groups with at most this many distinct values (by sketch estimate, which errs by a few
-# percent) use Spark's exact percentile aggregate, whose buffer holds one entry per distinct
-# value; larger groups use the distributed ranking path.
-SMALL_DOMAIN = 50_000
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """Buckets per group: as many as the session shuffles into, which follows the data."""
+    return max(2, int(buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-# Most buckets per group: with a few hundred buckets a group of a billion rows still leaves
-# only a few million rows to each in-bucket window, and the per-row bucket search stays short.
-MAX_BUCKETS = 256
+def _count_below(value, bounds, size: int):
+    """Number of the ``size`` sorted ``bounds`` below ``value``, by binary search."""
+    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
 
+    def step(found, width):
+        there = F.try_element_at(bounds, (found + width).cast("int"))
+        return F.when(there < value, found + width).otherwise(found)
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return max(1, int(buckets))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(parts, MAX_BUCKETS))
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step)
 
 
-def _count_below(value, bounds: str, lo: int, hi: int):
-    """Number of sorted ``bounds`` below ``value``, by binary search (log2 steps per row)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(F.col(bounds)[mid] < value, _count_below(value, bounds, mid + 1, hi)) \
-        .otherwise(_count_below(value, bounds, lo, mid))
+def _same(left: DataFrame, right: DataFrame, names: Sequence[str]):
+    """Join condition on equal names, in which NULL equals NULL."""
+    condition = F.lit(True)
+    for name in names:
+        condition = condition & left[name].eqNullSafe(right[f"_k_{name}"])
+    return condition
 
 
-def _join_small(big: DataFrame, small: DataFrame, on: list[str], rows: int) -> DataFrame:
-    if rows <= BROADCAST_ROW_LIMIT:
-        return big.join(F.broadcast(small), on, "left")
-    return big.join(small, on, "left")
+def _add(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the columns of ``right``, which has one row per key, to the rows of ``left``."""
+    keyed = right.withColumnsRenamed({name: f"_k_{name}" for name in names})
+    return left.join(keyed, _same(left, keyed, names), "left").drop(*[f"_k_{n}" for n in names])
 
 
 def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[str],
@@ -71,17 +65,11 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[
                            tiebreak, buckets, suffix).drop("_all")
     nb = _bucket_count(df, buckets)
     probs = [i / nb for i in range(1, nb)]
-    if probs:
-        bounds = df.groupBy(*by).agg(
-            F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("_bounds"))
-        groups = bounds.count()
-        rows = _join_small(df, bounds, by, groups)
-        rows = rows.withColumn(
-            "_bucket", _count_below(F.col(order).cast("double"), "_bounds", 0, len(probs))
-        ).drop("_bounds")
-    else:
-        groups = 1
-        rows = df.withColumn("_bucket", F.lit(0))
+    bounds = df.groupBy(*by).agg(
+        F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("_bounds"))
+    rows = _add(df, bounds, by)
+    rows = rows.withColumn("_bucket", _count_below(
+        F.col(order).cast("double"), F.col("_bounds"), len(probs))).drop("_bounds")
     totals = rows.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -89,7 +77,7 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[
         *by, "_bucket",
         *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}")
           for w in weights])
-    rows = _join_small(rows, offsets, by + ["_bucket"], groups * nb)
+    rows = _add(rows, offsets, by + ["_bucket"])
     inside = Window.partitionBy(*by, "_bucket").orderBy(order, *tiebreak).rowsBetween(
         Window.unboundedPreceding, -1)
     for w in weights:
@@ -99,91 +87,31 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[
 
 
 def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int | None = None, small_domain: int | None = None) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (group, prob).
 
-    ``long`` holds one value per row; NULL values are ignored. The quantile at ``p`` over
-    ``n`` sorted values sits at position ``(n - 1) * p`` between the two nearest values, the
-    definition NumPy and pandas use by default. Returns ``by``, ``prob``, ``n`` and ``quantile``
-    (a double, NULL for an empty group).
+    ``long`` holds one value per row; NULL values are ignored, and NULL is a group like others.
+    The quantile at ``p`` over ``n`` sorted values sits at position ``(n - 1) * p`` between the
+    two nearest values, the definition NumPy and pandas use by default. Returns ``by``, ``prob``,
+    ``n`` and ``quantile`` (a double, NULL for an empty group).
 
-    Groups whose estimated number of distinct values is at most ``small_domain`` are
-    answered by Spark's exact ``percentile`` aggregate in one pass; others go through the
-    distributed ranking, which never holds a group's values on one task.
+    Values are counted first and then ranked in buckets, so no task holds a whole group.
     """
-    if small_domain is None:
-        small_domain = SMALL_DOMAIN
     by = list(by)
     if not by:
         return exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], value, probs,
-                               buckets, small_domain).drop("_all")
-    domain = (long.groupBy(*by).agg(F.approx_count_distinct(value, 0.02).alias("_d"))
-              .collect())
-    small = [tuple(r[c] for c in by) for r in domain if r["_d"] <= small_domain]
-    large = [tuple(r[c] for c in by) for r in domain if r["_d"] > small_domain]
-    parts = []
-    if small:
-        parts.append(_percentile_small(_only(long, by, small), by, value, probs))
-    if large:
-        parts.append(_quantiles_ranked(_only(long, by, large), by, value, probs, buckets))
-    if not parts:
-        return _percentile_small(long, by, value, probs)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _only(long: DataFrame, by: list[str], keys: list[tuple]) -> DataFrame:
-    if len(by) == 1:
-        return long.where(F.col(by[0]).isin([k[0] for k in keys]))
-    cond = None
-    for k in keys:
-        c = None
-        for name, v in zip(by, k):
-            term = F.col(name).eqNullSafe(F.lit(v))
-            c = term if c is None else c & term
-        cond = c if cond is None else cond | c
-    return long.where(cond)
-
-
-def _percentile_small(long: DataFrame, by: list[str], value: str, probs: Sequence[float]
-                      ) -> DataFrame:
-    """Exact interpolated quantiles with Spark's percentile aggregate (small domains)."""
-    agg = long.groupBy(*by).agg(
-        F.count(value).alias("n"),
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
-        .alias("_q"))
-    pairs = F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"),
-                                   F.col("_q").alias("quantile"))).alias("_z")
-    return agg.select(*by, "n", pairs).select(
-        *by, F.col("_z.prob").alias("prob"), "n",
-        F.when(F.col("n") > 0, F.col("_z.quantile")).alias("quantile"))
-
-
-def _quantiles_ranked(long: DataFrame, by: list[str], value: str, probs: Sequence[float],
-                      buckets: int | None) -> DataFrame:
-    """Exact interpolated quantiles through distributed ranks (any domain size)."""
-    counts = (long.where(F.col(value).isNotNull())
-              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
-    ranked = prefix_sums(counts, by, value, ["_n"], buckets=buckets)
+                               buckets).drop("_all")
+    counts = long.groupBy(*by, value).agg(F.count(value).alias("_n"))
     sizes = counts.groupBy(*by).agg(F.sum("_n").alias("n"))
-    prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob")
-    targets = sizes.select(*by, "n", prob_rows)
-    pos = (F.col("n") - 1) * F.col("prob")
-    targets = targets.select(*by, "n", "prob", F.floor(pos).cast("bigint").alias("_lo"),
-                             F.ceil(pos).cast("bigint").alias("_hi"),
-                             (pos - F.floor(pos)).alias("_frac"))
-    r = ranked.select(*[F.col(c).alias(f"_r_{c}") for c in by],
-                      F.col(value).cast("double").alias("_v"), "_n", "_n_before")
-    cond = [F.col(f"_r_{c}").eqNullSafe(F.col(c)) for c in by]
-    hit_lo = (F.col("_lo") >= F.col("_n_before")) & (F.col("_lo") < F.col("_n_before") + F.col("_n"))
-    hit_hi = (F.col("_hi") >= F.col("_n_before")) & (F.col("_hi") < F.col("_n_before") + F.col("_n"))
-    picked = F.broadcast(targets).join(r, cond + [hit_lo | hit_hi], "inner").select(
-        *by, "prob", "n", "_frac",
-        F.when(hit_lo, F.col("_v")).alias("_vlo"), F.when(hit_hi, F.col("_v")).alias("_vhi"))
-    agg = picked.groupBy(*by, "prob", "n", "_frac").agg(
-        F.max("_vlo").alias("_vlo"), F.max("_vhi").alias("_vhi"))
-    return agg.select(*by, "prob", "n",
-                      (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-                      .alias("quantile"))
+    ranked = _add(prefix_sums(counts.where("_n > 0"), by, value, ["_n"], buckets=buckets), sizes, by)
+    prob = F.explode(F.array(*[F.lit(float(p)) for p in probs]))
+    place = (F.col("n") - 1) * F.col("prob")
+    first, last = F.col("_n_before"), F.col("_n_before") + F.col("_n") - 1
+    low, high = F.floor(place).between(first, last), F.ceil(place).between(first, last)
+    number = F.col(value).cast("double")
+    found = (ranked.withColumn("prob", prob).where(low | high).groupBy(*by, "prob", "n")
+             .agg(F.max(F.when(low, number)).alias("_low"), F.max(F.when(high, number)).alias("_high")))
+    found = found.withColumn("quantile", F.col("_low") + (F.col("_high") - F.col("_low"))
+                             * (place - F.floor(place)))
+    return _add(sizes.withColumn("prob", prob), found.select(*by, "prob", "quantile"), [*by, "prob"]) \
+        .select(*by, "prob", "n", "quantile")

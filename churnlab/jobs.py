@@ -325,9 +325,13 @@ def cv_fold_assignment(spark, tables_dir, seed: int = 42, folds: int = 5):
         F.col("split") == "train").select("customer_id", "label", "fold")
 
 
-def standard_scale(spark, tables_dir, seed: int = 42):
+def standard_scale(spark, tables_dir, seed: int = 42, output: str | None = None):
     """Imputed age, tenure and charges of labelled customers, standardised with the mean and
-    population deviation of the training rows."""
+    population deviation of the training rows, which are kept in ``<output>/scaler``."""
+    from dataclasses import asdict
+
+    from churnlab.plans.saved import save_state
+    from churnlab.sources.storage import job_folder
     from churnlab.operators.prepare import fit_scaler, stratified_split as split
     from churnlab.plans.training import impute_median as fill
     customers = _customers(spark, tables_dir)
@@ -336,12 +340,22 @@ def standard_scale(spark, tables_dir, seed: int = 42):
     parts = split(labelled, "customer_id", "label", 0.2, seed).select("customer_id", "split")
     rows = fill(customers).join(parts, "customer_id", "inner")
     scaler = fit_scaler(rows.where(F.col("split") == "train"), cols)
+    save_state(spark, asdict(scaler), f"{output or job_folder(spark, 'standard_scale')}/scaler")
     return rows.select("customer_id", "split", *scaler.columns(cols))
 
 
-def churn_preprocessing(spark, tables_dir):
-    from churnlab.plans.training import churn_preprocessing as prep
-    return prep(_customers(spark, tables_dir))
+def churn_preprocessing(spark, tables_dir, output: str | None = None):
+    """Filled and coded customers; medians, modes and codes are kept in ``<output>/preparation``."""
+    from dataclasses import asdict
+
+    from churnlab.plans import training as T
+    from churnlab.plans.saved import save_state
+    from churnlab.sources.storage import job_folder
+    customers = _customers(spark, tables_dir)
+    fitted = T.fit_customer_preparation(customers)
+    folder = output or job_folder(spark, "churn_preprocessing")
+    save_state(spark, asdict(fitted), f"{folder}/preparation")
+    return T.churn_preprocessing(customers, fitted)
 
 
 def feature_creation(spark, tables_dir):
@@ -437,35 +451,45 @@ def feature_importance(spark, tables_dir, seed: int = 42, k: int = 10):
 
 # ---------------------------------------------------------------- feature-table training
 
-def _feature_run(spark, tables_dir, as_of=None, seed: int = 42):
+def _feature_run(spark, tables_dir, as_of=None, seed: int = 42, with_cv: bool = True,
+                 saved: str | None = None):
+    """The feature table with a training run on it, or with the run stored in ``saved``."""
     from churnlab.plans import training as T
     features = churn_features(spark, tables_dir, as_of)
+    if saved:
+        from churnlab.plans.saved import load_run
+        run, prep = load_run(spark, saved)
+        return features, None, prep, run, T
     prepared, prep = T.prepare_feature_rows(features, seed)
-    run = T.train_models(prepared, prep.names)
+    run = T.train_models(prepared, prep.names, with_cv=with_cv)
     return features, prepared, prep, run, T
 
 
 def churn_model_training(spark, tables_dir, as_of=None, seed: int = 42,
                          output: str | None = None):
     """End to end: feature table, training-fitted preparation, three models with
-    cross-validation, the best by test AUC, and its scored test rows written as CSV."""
+    cross-validation, the best by test AUC, and its scored test rows written as CSV. Models
+    and fitted preparation are kept in ``<output>/run``, from which the scoring jobs can load."""
+    from churnlab.plans.saved import save_run
     from churnlab.sources.csv import csv_save
     from churnlab.sources.storage import job_folder
-    _, _, _, run, T = _feature_run(spark, tables_dir, as_of, seed)
+    _, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed)
     scored = T.scored_test_rows(run).persist()
     folder = output or job_folder(spark, "churn_model_training")
+    save_run(spark, run, prep, f"{folder}/run")
     csv_save(scored.drop("customer_id"), f"{folder}/scored_test_rows")
     run.leaderboard.write.mode("overwrite").parquet(f"{folder}/leaderboard")
     return scored
 
 
 def churn_risk_scoring(spark, tables_dir, as_of=None, seed: int = 42,
-                       scores_table: str | None = None):
+                       scores_table: str | None = None, saved_run: str | None = None):
     """Score every feature-table customer with the chosen model and append the scores, with
-    a scoring time, to the stored score table."""
+    a scoring time, to ``scores_table`` (a new table if none is named). With ``saved_run``,
+    the folder ``run`` of an earlier training, nothing is trained."""
     from churnlab.functions.clock import resolve_as_of, ts_literal
     from churnlab.sources.storage import job_folder
-    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed)
+    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed, False, saved_run)
     scored = T.score_rows(run, T.prepare_for_scoring(features, prep)).persist()
     table = scores_table or job_folder(spark, "churn_scores")
     (scored.select("customer_id", "model_name",
@@ -476,9 +500,11 @@ def churn_risk_scoring(spark, tables_dir, as_of=None, seed: int = 42,
                          "risk_category")
 
 
-def unlabelled_customer_scoring(spark, tables_dir, as_of=None, seed: int = 42):
-    """Probabilities for customers without a label, from models trained on labelled ones."""
-    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed)
+def unlabelled_customer_scoring(spark, tables_dir, as_of=None, seed: int = 42,
+                                saved_run: str | None = None):
+    """Probabilities for customers without a label, from models trained on labelled ones, or
+    from those in ``saved_run``."""
+    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed, False, saved_run)
     unlabelled = features.where(F.col("churn").isNull())
     scored = T.score_rows(run, T.prepare_for_scoring(unlabelled, prep))
     return scored.select("customer_id", "churn_probability", "predicted_churn")
@@ -532,17 +558,19 @@ def csv_customers(spark, csv_path: str):
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_folders(spark, job):
+def _stream_folders(spark, job, folder):
+    """Output and checkpoint of a streaming job: below ``folder``, where a later call goes on
+    with the rows that are new since, or in a new folder."""
     from churnlab.sources.storage import job_folder
-    root = job_folder(spark, job)
+    root = folder or job_folder(spark, job)
     return f"{root}/output", f"{root}/checkpoint", root
 
 
-def streaming_engagement_metrics(spark, tables_dir, as_of=None):
+def streaming_engagement_metrics(spark, tables_dir, as_of=None, folder: str | None = None):
     """Stream app activity into per-customer engagement measures; returns the output table."""
     from churnlab.streaming import measures as SM
     from churnlab.streaming.sinks import stream_table
-    out, ckpt, _ = _stream_folders(spark, "streaming_engagement_metrics")
+    out, ckpt, _ = _stream_folders(spark, "streaming_engagement_metrics", folder)
     source = stream_table(spark, f"{tables_dir}/engagement_analytics.parquet")
     _, sink = SM.run_engagement_metrics(spark, source, out, ckpt, as_of)
     schema = SM.engagement_stream(spark.read.parquet(
@@ -550,20 +578,20 @@ def streaming_engagement_metrics(spark, tables_dir, as_of=None):
     return SM.engagement_view(sink.read(spark, schema), as_of)
 
 
-def streaming_payment_risk(spark, tables_dir, as_of=None):
+def streaming_payment_risk(spark, tables_dir, as_of=None, folder: str | None = None):
     from churnlab.streaming import measures as SM
     from churnlab.streaming.sinks import stream_table
-    out, ckpt, _ = _stream_folders(spark, "streaming_payment_risk")
+    out, ckpt, _ = _stream_folders(spark, "streaming_payment_risk", folder)
     source = stream_table(spark, f"{tables_dir}/payments.parquet")
     _, sink = SM.run_payment_risk(spark, source, out, ckpt, as_of)
     schema = "customer_id bigint, late_payments_count bigint, payment_failures bigint"
     return SM.payment_risk_view(sink.read(spark, schema))
 
 
-def streaming_support_load(spark, tables_dir):
+def streaming_support_load(spark, tables_dir, folder: str | None = None):
     from churnlab.streaming import measures as SM
     from churnlab.streaming.sinks import stream_table
-    out, ckpt, _ = _stream_folders(spark, "streaming_support_load")
+    out, ckpt, _ = _stream_folders(spark, "streaming_support_load", folder)
     source = stream_table(spark, f"{tables_dir}/support_tickets.parquet")
     _, sink = SM.run_support_load(spark, source, out, ckpt)
     schema = ("customer_id bigint, created_date date, tickets bigint, escalated bigint, "
@@ -572,10 +600,10 @@ def streaming_support_load(spark, tables_dir):
                                            "escalated", "open_tickets")
 
 
-def streaming_competitor_alerts(spark, tables_dir, as_of=None):
+def streaming_competitor_alerts(spark, tables_dir, as_of=None, folder: str | None = None):
     from churnlab.streaming.alerts import run_competitor_alerts
     from churnlab.streaming.sinks import stream_table
-    out, ckpt, root = _stream_folders(spark, "streaming_competitor_alerts")
+    out, ckpt, root = _stream_folders(spark, "streaming_competitor_alerts", folder)
     source = stream_table(spark, f"{tables_dir}/customer_interactions.parquet")
     _, sink = run_competitor_alerts(spark, source, out, f"{root}/alerts", ckpt, as_of)
     schema = "customer_id bigint, offers bigint, alert_time timestamp_ntz"

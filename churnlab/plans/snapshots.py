@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions import bands
-from churnlab.functions.clock import date_literal, minus_months, resolve_as_of
+from churnlab.functions.clock import date_literal, minus_months, resolve_as_of, ts_literal
 from churnlab.operators import windows as W
 
 SNAPSHOT_COLUMNS = ["snapshot_date", "customer_id", "late_payments_count",
@@ -57,8 +57,8 @@ def _exploded(df: DataFrame, col: str, dates: list[dt.date], months: int, *,
     if is_date:
         bounded = df.where((c >= date_literal(lo.date())) & (c < date_literal(hi.date())))
     else:
-        bounded = df.where((c >= F.lit(lo).cast("timestamp_ntz"))
-                           & (c < F.lit(hi).cast("timestamp_ntz")))
+        bounded = df.where((c >= ts_literal(lo))
+                           & (c < ts_literal(hi)))
     snaps = _windows(c, dates, months, is_date, F.col(loaded) if loaded else None)
     return bounded.withColumn("snapshot_date", F.explode(snaps))
 

@@ -35,13 +35,11 @@ def test_prefix_sums_match_brute_force_with_a_hot_group(spark):
         assert r.w_before == want
 
 
-@pytest.mark.parametrize("small_domain", [0, 10_000])
-def test_exact_quantiles_interpolate(spark, small_domain):
+def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("a", None),
                                 ("b", 5.0), ("c", None)], "k string, x double")
     got = {(r.k, r.prob): r.quantile for r in
-           exact_quantiles(df, ["k"], "x", [0.25, 0.5, 0.75], buckets=3,
-                           small_domain=small_domain).collect()}
+           exact_quantiles(df, ["k"], "x", [0.25, 0.5, 0.75], buckets=3).collect()}
     assert got[("a", 0.25)] == pytest.approx(1.75)
     assert got[("a", 0.5)] == pytest.approx(2.5)
     assert got[("a", 0.75)] == pytest.approx(4.75)
@@ -49,15 +47,23 @@ def test_exact_quantiles_interpolate(spark, small_domain):
     assert got.get(("c", 0.5)) is None
 
 
-def test_exact_quantiles_match_numpy_on_both_paths(spark):
+def test_quantiles_and_ranks_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0, 1), (None, 3.0, 1), ("a", 5.0, 1)],
+                               "k string, x double, w int")
+    got = {r.k: r.quantile for r in exact_quantiles(df, ["k"], "x", [0.5]).collect()}
+    assert got == {None: 2.0, "a": 5.0}
+    ranks = prefix_sums(df, ["k"], "x", ["w"]).collect()
+    assert {(r.k, r.x): r.w_before for r in ranks} == {(None, 1.0): 0, (None, 3.0): 1, ("a", 5.0): 0}
+
+
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.integers(0, 40, 500), np.full(400, 17)]).astype(float)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    for small in (0, 1_000_000):
-        got = {r.prob: r.quantile for r in exact_quantiles(
-            df, [], "x", [0.1, 0.5, 0.9], buckets=5, small_domain=small).collect()}
-        for p in (0.1, 0.5, 0.9):
-            assert got[p] == pytest.approx(np.quantile(values, p))
+    got = {r.prob: r.quantile for r in exact_quantiles(
+        df, [], "x", [0.1, 0.5, 0.9], buckets=5).collect()}
+    for p in (0.1, 0.5, 0.9):
+        assert got[p] == pytest.approx(np.quantile(values, p))
 
 
 def test_rates_round_half_up_and_half_even(spark):
