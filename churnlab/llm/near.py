@@ -133,10 +133,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     def run(batches):
         for batch in batches:
             linked = np.zeros(len(batch), bool)
-            sides = [batch.column(2).to_pylist(), batch.column(3).to_pylist()]
-            for i, pair in enumerate(zip(*sides, strict=True)):
-                a, b = (shingle_sets(np.frombuffer(t, np.uint8), np.array([0, len(t)]), size)[0]
-                        for t in pair)
+            for i in range(len(batch)):
+                texts = [np.frombuffer(batch.column(c)[i].as_buffer(), np.uint8) for c in (2, 3)]
+                a, b = (shingle_sets(t, np.array([0, len(t)]), size)[0] for t in texts)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked[i] = 100 * both >= percent * (len(a) + len(b) - both)
             yield pa.RecordBatch.from_arrays(
