@@ -6,14 +6,18 @@ are multiplied: n-grams are put in one order, rare ones first, and two sets can
 similarity if they share enough of their first ones. Partial products are summed per pair, and
 pairs below the bound that their sizes give are discarded before any text is compared.
 
-Equal sets are one row of the matrix. Of a group of near copies, each set is first compared with
-one other, then with a few more; pairs that are connected by then need no comparison, so a large
-group costs a few comparisons per member. What remains is compared pair by pair, so no link
-between components is lost.
+Equal sets are one row of the matrix. Each set is first compared with the central set of its
+n-grams, which connects most of a large group at one comparison per member. What remains is
+multiplied in another basis: sets that share an n-gram are written as their differences from its
+central set. Two near sets that both differ much from it must share most of these differences,
+and those are rare, so members that just miss the similarity are not paired with their whole
+group. No link between components is lost.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +32,6 @@ from churnlab.llm.stored import stored
 SLOTS_LOG2 = 20
 _SHIFT = np.uint64(64 - SLOTS_LOG2)
 _PARTS = 64
-#: Sets of each n-gram that its other sets are compared with before all remaining pairs are.
-PARTNERS = 12
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,14 +147,86 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _hubs(postings: DataFrame, partners: int) -> DataFrame:
-    """For each n-gram, up to ``partners`` of the most central sets that have it."""
+def _hubs(postings: DataFrame) -> DataFrame:
+    """For each n-gram, the most central of the sets that have it."""
     fields = F.struct(*[c for c in postings.columns if c != "shingle"])
-    turns = [F.max_by(fields, F.struct(
-        F.col("central") * (1 + F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) / 5000), "node"))
-        for turn in range(partners)]
-    return (postings.groupBy("shingle").agg(F.array_distinct(F.array(*turns)).alias("hubs"))
-            .select("shingle", F.explode("hubs").alias("hub")).select("shingle", "hub.*"))
+    hub = F.max_by(fields, F.struct("central", "node"))
+    return postings.groupBy("shingle").agg(hub.alias("hub")).select("shingle", "hub.*")
+
+
+def _around(postings: DataFrame, percent: int) -> DataFrame:
+    """Each set with central sets of its n-grams: node, hub. Two sets of different components that
+    share an n-gram and are near in size have a hub in common, or one is the other's hub."""
+    # Sizes of near sets differ by less than the width of a class, so they fall in the same or in
+    # adjacent classes; each set is entered in its own class and in the next.
+    width = math.log(100 / percent) + 1e-6
+    sized = postings.withColumn("class", F.explode(F.sequence(
+        F.floor(F.log("n") / width), F.floor(F.log("n") / width) + 1)))
+    hubs = (sized.groupBy("shingle", "class")
+            .agg(F.max_by("node", F.struct("central", "node")).alias("hub"),
+                 F.min("component").alias("least"), F.max("component").alias("most"))
+            .where("least != most").select("shingle", "class", "hub"))
+    return (sized.select("shingle", "class", "node").join(hubs, ["shingle", "class"])
+            .where("node != hub").select("node", "hub").distinct())
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, sketch, size: int, percent: int) -> DataFrame:
+    """The first differences of each ``node`` from its ``hub``, in an order that is the same for
+    all nodes of a hub: hub, gram, node, n (size of the set), apart (number of all differences),
+    place (from 1) and linked (whether node and hub are similar enough)."""
+    sides = (pairs.join(texts.select("node", "text"), "node")
+             .join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub"))
+
+    def grams(text):
+        data = np.frombuffer(text.as_buffer(), np.uint8)
+        return shingle_sets(data, np.array([0, len(data)]), size)[0]
+
+    def run(batches):
+        often = np.frombuffer(sketch.value, np.uint32).astype(np.int64)
+        hub, central = None, None
+        for batch in batches:
+            for i in range(len(batch)):
+                if hub != batch.column(0)[i].as_py():
+                    hub, central = batch.column(0)[i].as_py(), grams(batch.column(3)[i])
+                    most = often[central >> _SHIFT].max()
+                own = grams(batch.column(2)[i])
+                added = np.setdiff1d(own, central, assume_unique=True)
+                missing = np.setdiff1d(central, own, assume_unique=True)
+                rank = np.r_[often[added >> _SHIFT], most - often[missing >> _SHIFT]]
+                both = np.r_[added, missing]
+                linked = (100 + percent) * len(both) <= (100 - percent) * (len(own) + len(central))
+                first = both[np.lexsort((both, rank))][:len(own) * (100 - percent) // percent + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), hub)), pa.array(first.view(np.int64)),
+                     pa.array(np.full(len(first), batch.column(1)[i].as_py())),
+                     pa.array(np.full(len(first), len(own))), pa.array(np.full(len(first), len(both))),
+                     pa.array(np.arange(1, len(first) + 1)), pa.array(np.full(len(first), linked))],
+                    names=["hub", "gram", "node", "n", "apart", "place", "linked"])
+
+    return sides.select("hub", "node", "text", "hub_text").mapInArrow(
+        run, "hub long, gram long, node long, n long, apart long, place long, linked boolean")
+
+
+def _meeting(differences: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that may share enough of their differences from one
+    hub: a, b. Sets connected with the hub are only paired with sets that are not."""
+    placed = (differences.join(joined, "node", "left")
+              .join(joined.select(F.col("node").alias("hub"), F.col("component").alias("home")), "hub", "left")
+              .withColumn("component", F.coalesce("component", "node"))
+              .withColumn("home", F.coalesce("home", "hub")))
+    keys = ["hub", "gram"]
+    sides = [placed.select(*keys, *[F.col(c).alias(f"{c}_{side}")
+                                    for c in ("node", "n", "apart", "place", "component", "home")])
+             for side in "ab"]
+    # Of two near sets, the first difference they share leaves room for all that they must share.
+    room = "1 + least(apart_a - place_a, apart_b - place_b)"
+    needed = f"{100 + percent} * (apart_a + apart_b) - {100 - percent} * (n_a + n_b)"
+    return (sides[0].where("component_a != home_a").join(sides[1], keys)
+            .where("component_a != component_b and (component_b = home_b or node_a < node_b)")
+            .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+            .where(f"{2 * (100 + percent)} * ({room}) >= {needed}")
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+            .distinct())
 
 
 def _apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
@@ -185,7 +259,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     alone = sets.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     if not sketch:
         return alone
-    postings = stored(_firsts(texts, spark.sparkContext.broadcast(sketch), size, percent), "near_firsts")
+    counts = spark.sparkContext.broadcast(sketch)
+    postings = stored(_firsts(texts, counts, size, percent), "near_firsts")
     met = (postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
            .where("least != most").select("shingle"))
     shared = stored(postings.join(met, "shingle").distinct(), "near_shared")
@@ -195,21 +270,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     held = stored(texts.join(held, "doc_id").dropDuplicates(["node"]).select("node", "text"), "near_texts")
 
     # A set that shares much of what it lists is close to the middle of its group, and many
-    # others are near it. First every set is compared with one such set, then, where a large
-    # group is still apart, with a few more.
+    # others are near it. First every set is compared with one such set.
     central = shared.groupBy("node").agg((F.count("*") / F.first("n")).alias("central"))
     shared = stored(shared.join(central, "node"), "near_central")
-    best = (_product(shared, _hubs(shared, 1), percent, "node_a != node_b").groupBy("a")
+    best = (_product(shared, _hubs(shared), percent, "node_a != node_b").groupBy("a")
             .agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     links = stored(_linked(best, held, size, percent), "near_links")
-    mixed = _apart(shared, components(links))
-    more = (_product(mixed, _hubs(mixed, PARTNERS), percent, "component_a != component_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(links.unionByName(_linked(more, held, size, percent)), "near_links")
-
-    # Every pair that is not connected yet.
-    mixed = _apart(mixed.drop("component"), components(links))
-    rest = _product(mixed, mixed, percent, "node_a < node_b and component_a != component_b")
+
+    # Then the sets of n-grams that still occur in several components, by their differences from
+    # a central one. Two sets that are too close to it to share a difference are linked with it.
+    around = _around(_apart(shared, components(links)), percent)
+    apart = stored(_differences(around, held, counts, size, percent), "near_differences")
+    links = stored(links.unionByName(apart.where("linked and place = 1").select(
+        F.col("node").alias("a"), F.col("hub").alias("b"))), "near_links")
+    rest = _meeting(apart.drop("linked"), components(links), percent)
     joined = components(links.unionByName(_linked(rest, held, size, percent)))
 
     ids = owners.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
