@@ -17,6 +17,7 @@ from churnlab.operators import integrity as I
 from churnlab.operators import metrics as M
 from churnlab.operators import profile as PR
 from churnlab.operators import reports as R
+from churnlab.operators import retention as RT
 from churnlab.operators import summaries as S
 from churnlab.operators import windows as W
 from churnlab.plans import features as FT
@@ -148,6 +149,15 @@ def segment_product_churn(spark, tables_dir, as_of=None):
     return R.segment_product_churn(churn_features(spark, tables_dir, as_of))
 
 
+def cohort_retention_curve(spark, tables_dir, as_of=None):
+    return RT.cohort_retention_curve(_customers(spark, tables_dir), as_of)
+
+
+def retention_uplift_by_segment(spark, tables_dir, as_of=None):
+    contacts = read_table(spark, tables_dir, "retention_contacts")
+    return RT.retention_uplift_by_segment(_customers(spark, tables_dir), contacts, as_of)
+
+
 # ---------------------------------------------------------------- profiling
 
 def profile_shape(spark, tables_dir):

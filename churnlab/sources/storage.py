@@ -19,7 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     ``spark.checkpoint.dir`` is read from the session; when it is unset and no checkpoint
-    folder was registered either, a fresh local folder is registered (laptop or test use).
+    folder was registered either, a fresh local folder is registered with a local master, and
+    a cluster, whose executors couldn't read each other's files there, gives an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     root = tempfile.mkdtemp(prefix="churnlab-checkpoints-")
     sc.setCheckpointDir(root)
     return root

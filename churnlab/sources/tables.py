@@ -50,6 +50,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
         "customer_id": "bigint", "model_name": "string", "scored_at": "timestamp_ntz",
         "churn_probability": "double", "predicted_churn": "int",
     },
+    "retention_contacts": {"customer_id": "bigint", "contact_date": "date"},
 }
 
 # The six inputs of the feature extract, in the order reports list them.
