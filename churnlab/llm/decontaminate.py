@@ -1,7 +1,8 @@
 """Find benchmark passages in training documents by spaced-seed hashing.
 
 A mask fixes which words of a short span count and which are ignored, so a seed still matches
-where an ignored word was replaced. Test and training seeds are joined by hash inside the tasks
+where an ignored word was replaced. The masks leave no gap: wherever the permitted number of
+words is replaced, one of them matches. Test and training seeds are joined by hash inside the tasks
 that read the documents: the benchmark is the query set, taken in blocks of a bounded number of
 bytes, and each block is sent whole to every task. Around each hit, the test item is laid over
 the document word by word; the overlap counts if enough words agree.
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,13 @@ from pyspark.sql import DataFrame
 
 from churnlab.llm import words as W
 
-#: Seeds over a span of 11 words: 1 counts, 0 is ignored.
-MASKS = ("11101001011", "11010011101", "10110110011")
+#: Seeds over a span of 11 words: 1 counts, 0 is ignored. Together they find every 13 words of
+#: which any two are replaced.
+MASKS = ("11101001011", "11010011101", "10110110011", "11101110001", "10011101101")
 #: Bytes of benchmark text held by each task at a time.
 BLOCK_BYTES = 8_000_000
+#: Placements of replaced words that are gone through to see whether masks find them all.
+_PLACEMENTS = 10_000
 _SLOTS = 1 << 20
 
 
@@ -29,21 +35,52 @@ def _places(mask: str) -> list[int]:
     return [i for i, c in enumerate(mask) if c == "1"]
 
 
+def _replaceable(size: int, agree: float) -> int:
+    """How many of ``size`` words may differ; at least one has to agree."""
+    return size - max(1, ceil(agree * size))
+
+
+def finds_all(masks: tuple[str, ...], size: int, replaced: int) -> bool:
+    """Whether some mask matches within ``size`` words wherever ``replaced`` of them differ."""
+    laid = [{start + i for i in _places(mask)} for mask in masks
+            for start in range(size - len(mask) + 1)]
+    return all(any(seed.isdisjoint(gaps) for seed in laid)
+               for gaps in combinations(range(size), replaced))
+
+
+def whole_masks(size: int, replaced: int) -> tuple[str, ...]:
+    """Masks over all of ``size`` words that match wherever ``replaced`` of them differ.
+
+    The words are cut into a few more parts than can hold a replaced word, and each mask
+    ignores as many parts as words may be replaced.
+    """
+    if not replaced:
+        return ("1" * size,)
+    parts = min(size, replaced + 2)
+    part = [i * parts // size for i in range(size)]
+    return tuple("".join("0" if p in ignored else "1" for p in part)
+                 for ignored in combinations(range(parts), replaced))
+
+
 class _Seeds:
     """Seeds of a block of test items, sorted by hash, for each mask."""
 
-    def __init__(self, items: list[tuple[int, bytes]], masks: tuple[str, ...]):
+    def __init__(self, items: list[tuple[int, bytes]], masks: tuple[str, ...], least: int,
+                 agree: float):
         column = pa.array([text for _, text in items], pa.large_binary())
         parts = [W.text_words(W.lower(data), bounds) for _, data, bounds in W.slices(column)]
         self.items = np.array([i for i, _ in items], np.int64)
         self.words, self.rows = _joined(parts)
         sizes = np.diff(self.rows)
-        span = len(masks[0])
-        # An item shorter than a span is searched as a whole.
-        short = {int(n): "1" * int(n) for n in np.unique(sizes[(sizes > 0) & (sizes < span)])}
+        replaced = _replaceable(least, agree)
+        if comb(least, replaced) > _PLACEMENTS or not finds_all(masks, least, replaced):
+            masks = (*masks, *whole_masks(least, replaced))
+        # An item shorter than a passage is searched as a whole.
+        seeds = [(mask, False, sizes >= least) for mask in masks]
+        seeds += [(mask, True, sizes == n) for n in np.unique(sizes[(sizes > 0) & (sizes < least)]).tolist()
+                  for mask in whole_masks(n, _replaceable(n, agree))]
         self.tables = []
-        for mask in [*masks, *short.values()]:
-            fits = sizes == len(mask) if len(mask) < span else sizes >= span
+        for mask, whole, fits in seeds:
             first, count = W.within(self.rows, len(mask))
             count = np.where(fits, count, 0)
             starts = W.ranges(first, count)
@@ -52,7 +89,8 @@ class _Seeds:
             known = np.zeros(_SLOTS, bool)
             known[found & np.uint64(_SLOTS - 1)] = True
             item = np.repeat(np.arange(len(sizes)), count)
-            self.tables.append((mask, found[order], item[order], (starts - first[item])[order], known))
+            self.tables.append((mask, whole, found[order], item[order],
+                                (starts - first[item])[order], known))
 
 
 def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +106,7 @@ def _overlaps(seeds: _Seeds, words: np.ndarray, rows: np.ndarray, least: int,
               agree: float) -> dict[tuple[int, int], tuple[int, int, int]]:
     """(row, item) -> words that agree, first and last of them, for the overlaps that count."""
     lays: set[tuple[int, int, int]] = set()
-    for mask, hashes, item, place, known in seeds.tables:
+    for mask, whole, hashes, item, place, known in seeds.tables:
         found = W.windows(words, _places(mask))
         maybe = np.flatnonzero(known[found & np.uint64(_SLOTS - 1)])
         low = np.searchsorted(hashes, found[maybe], "left")
@@ -77,9 +115,15 @@ def _overlaps(seeds: _Seeds, words: np.ndarray, rows: np.ndarray, least: int,
         at = np.repeat(maybe[hit], (high - low)[hit])
         match = W.ranges(low[hit], (high - low)[hit])
         row = np.searchsorted(rows, at, "right") - 1
-        inside = at + len(mask) <= rows[row + 1]
-        lays.update(zip(row[inside].tolist(), item[match][inside].tolist(),
-                        (at - place[match])[inside].tolist(), strict=True))
+        inside = np.flatnonzero(at + len(mask) <= rows[row + 1])
+        row, at, match = row[inside], at[inside], match[inside]
+        if whole:  # few words make a seed of a short item, so most hits are chance
+            test = seeds.rows[item[match]]
+            same = sum((words[at + i] == seeds.words[test + i]).astype(np.int64)
+                       for i in range(len(mask)))
+            good = np.flatnonzero(same >= agree * len(mask))
+            row, at, match = row[good], at[good], match[good]
+        lays.update(zip(row.tolist(), item[match].tolist(), (at - place[match]).tolist(), strict=True))
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for row, item, begin in lays:
         test = seeds.words[seeds.rows[item]:seeds.rows[item + 1]]
@@ -124,7 +168,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least: int = 1
     consecutive words, or a whole shorter item, agree in at least ``agree`` of the places.
     Words are compared with A-Z in lower case. NULL and empty texts match nothing, and neither
     do empty items; repeated rows give repeated results, repeated items one each. An item whose
-    id is NULL is reported with item_id -1.
+    id is NULL is reported with item_id -1. If ``masks`` miss some passages that count, seeds that
+    find them are added.
     """
     schema = ("doc_id long, item_id long, matched_words long, first_word long, last_word long")
     texts = docs.select("doc_id", W.utf8().alias("text"))
@@ -145,6 +190,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least: int = 1
 
     spark = docs.sparkSession
     found = [texts.mapInArrow(search(spark.sparkContext.broadcast(
-                _Seeds([(-1 if i is None else i, t) for i, t in block], masks))), schema)
+                _Seeds([(-1 if i is None else i, t) for i, t in block], masks, least, agree))), schema)
              for block in _blocks(benchmark, block_bytes)]
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)

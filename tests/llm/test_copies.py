@@ -1,6 +1,7 @@
 """Exact and near duplicates, repeated passages and benchmark passages, against brute force."""
 
 import collections
+import itertools
 import random
 
 import pytest
@@ -105,6 +106,26 @@ def test_benchmark_passages(spark, make_docs):
     assert at[1] == (35, 50, 84) and at[3] == (16, 0, 15)
 
 
+@pytest.mark.parametrize(("least", "agree"), [(13, 0.8), (8, 0.7)])
+def test_benchmark_passages_with_words_replaced_anywhere(spark, make_docs, least, agree):
+    """Every placement of as many replaced words as may differ, and of one more."""
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (1, 4, 5, 7, 9, 10, 11, 12, 13, 14)}
+    rows, want = [], set()
+    for n, item in items.items():
+        size = min(n, least)
+        differ = max(d for d in range(size) if size - d >= agree * size)
+        for replaced in (differ, differ + 1):
+            for gaps in itertools.combinations(range(size), replaced):
+                if replaced == differ:
+                    want.add((len(rows), n))
+                part = ["x" if k in gaps else w for k, w in enumerate(item[:size])]
+                rows.append((len(rows), " ".join(["before", *part, *["after"] * (n - size)])))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()],
+                                      "item_id long, text string")
+    got = contaminated_documents(make_docs(rows, odd=False), benchmark, least, agree).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+
+
 def test_empty_tables(spark, make_docs):
     docs = make_docs([], odd=False)
     benchmark = spark.createDataFrame([], "item_id long, text string")
