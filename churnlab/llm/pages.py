@@ -231,7 +231,9 @@ def decode(tree: _Tree, chance: np.ndarray, switch: float = 12.0) -> np.ndarray:
 
     States are outside (0), main text (1) and cut out of it (2). Below 0 come 0 and 1, below 1
     come 1 and 2, below 2 only 2. Characters count by how sure their element is; to begin the
-    main text costs as much as one sure character, to cut something out of it ``switch``.
+    main text costs as much as one sure character. To cut an element out of it costs ``switch``
+    times the odds that the element is main text: next to nothing if it surely isn't, however
+    short it is, and much where the trees are in doubt, so that sentences stay whole.
     """
     count = len(tree.tags)
     own = np.zeros(count)
@@ -239,11 +241,12 @@ def decode(tree: _Tree, chance: np.ndarray, switch: float = 12.0) -> np.ndarray:
         own[element] += len(text.strip())
     gain = np.zeros((count, 3))
     gain[:, 1] = own * (2 * chance - 1)
+    cost = switch * chance / np.maximum(1 - chance, 1e-9)
     chosen = np.zeros((count, 3), np.int64)
     for i in range(count - 1, 0, -1):
         outside, main, cut = gain[i]
-        chosen[i] = (1 if main - 1 > outside else 0, 2 if cut - switch > main else 1, 2)
-        gain[tree.parents[i]] += (max(outside, main - 1), max(main, cut - switch), cut)
+        chosen[i] = (1 if main - 1 > outside else 0, 2 if cut - cost[i] > main else 1, 2)
+        gain[tree.parents[i]] += (max(outside, main - 1), max(main, cut - cost[i]), cut)
     states = np.zeros(count, np.int64)
     for i in range(1, count):
         states[i] = chosen[i, states[tree.parents[i]]]

@@ -13,7 +13,7 @@ from churnlab.llm import lattice as L
 from churnlab.llm.language import predict_language, train_languages
 from churnlab.llm.likelihood import text_likelihood
 from churnlab.llm.mixing import mix_sources
-from churnlab.llm.pages import extract_main_text
+from churnlab.llm.pages import extract_main_text, main_text, train_extractor
 from churnlab.llm.personal import find_personal_data
 from churnlab.llm.secrets import find_secrets, train_network
 
@@ -143,6 +143,21 @@ def test_main_text(spark):
     assert not re.search("first!|home", "".join(got.values()))
 
 
+def test_main_text_leaves_out_short_elements_of_long_articles():
+    # Made-up pages with a button and an advert between many paragraphs.
+    def page(i):
+        parts = [f"{sentences('en', 100 * i + j)}, and so on." for j in range(30)]
+        blocks = [f"<p>{p}</p>" for p in parts]
+        blocks[10] += "<button>Share</button>"
+        blocks[20] += '<div class="ad">Ad</div>'
+        return (f"<body><nav><a href=/a>home</a></nav><article>{''.join(blocks)}</article>"
+                f"<footer>{parts[0]}</footer></body>"), "\n\n".join(parts)
+
+    model = train_extractor([page(i)[0] for i in range(40)])
+    for html, text in map(page, range(40, 50)):
+        assert main_text(html, model) == text
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
