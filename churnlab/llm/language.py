@@ -2,7 +2,7 @@
 
 Each language has its own probabilities for the pieces of one fixed, public vocabulary. A text's
 score under a language is the sum, over its words, of the log-probability summed over all ways
-to cut the word into pieces. The classifier learns from a bounded sample of labelled rows and
+to cut the word into pieces. The classifier learns from a bounded sample of each language and
 reads every text once to predict; only piece counts per language, whose number the vocabulary
 bounds, leave the tasks.
 """
@@ -43,12 +43,16 @@ def train_languages(docs: DataFrame, vocabulary: L.Vocabulary,
                     sample: int = 20_000) -> LanguageModel:
     """Learn piece probabilities per value of ``lang`` from rows with a text and a lang.
 
-    At most about ``sample`` rows are read, chosen by a hash of doc_id, so reruns agree.
+    Of each language at most about ``sample`` rows are read, chosen by a hash of doc_id, so
+    reruns agree; languages with fewer rows are learned from all of them.
     """
-    labelled = docs.where("lang is not null")
-    part = min(1.0, sample / max(1, labelled.count()))
-    chosen = (F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5) < part
-    known = labelled.where(chosen & F.col("text").isNotNull()).select("text", "lang")
+    labelled = docs.where("lang is not null and text is not null")
+    frequent = labelled.groupBy("lang").count().where(F.col("count") > sample).collect()
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    chosen = F.lit(True)
+    for row in frequent:
+        chosen &= (F.col("lang") != row["lang"]) | (place < sample / row["count"])
+    known = labelled.where(chosen).select("text", "lang")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def flush(counts):

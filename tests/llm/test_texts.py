@@ -61,6 +61,15 @@ def test_languages(make_docs, vocabulary):
     assert {r.lang_pred for r in predict_language(new, empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(make_docs, vocabulary):
+    rows = [(i, sentences("de" if i % 300 == 7 else "en", i), "de" if i % 300 == 7 else "en", "a")
+            for i in range(3000)]
+    model = train_languages(make_docs(rows, odd=False), vocabulary, sample=20)
+    assert model.languages == ["de", "en"]
+    new = make_docs([(i, sentences("de", 5000 + i)) for i in range(10)], odd=False)
+    assert {r.lang_pred for r in predict_language(new, model).collect()} == {"de"}
+
+
 def test_text_likelihood(make_docs, vocabulary):
     rows = [(i, sentences("en", i)) for i in range(30)] + [(40, "The river"), (41, "qzx jvk"), (42, "the  RIVER")]
     held_out = F.col("doc_id") >= 40
