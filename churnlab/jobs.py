@@ -153,9 +153,9 @@ def cohort_retention_curve(spark, tables_dir, as_of=None):
     return RT.cohort_retention_curve(_customers(spark, tables_dir), as_of)
 
 
-def retention_uplift_by_segment(spark, tables_dir, as_of=None):
+def retention_uplift_by_segment(spark, tables_dir):
     contacts = read_table(spark, tables_dir, "retention_contacts")
-    return RT.retention_uplift_by_segment(_customers(spark, tables_dir), contacts, as_of)
+    return RT.retention_uplift_by_segment(_customers(spark, tables_dir), contacts)
 
 
 # ---------------------------------------------------------------- profiling

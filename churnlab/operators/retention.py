@@ -9,7 +9,6 @@ from churnlab.functions import bands
 from churnlab.functions.clock import date_literal, minus_months, resolve_as_of
 from churnlab.functions.rates import percent_half_up
 from churnlab.operators.integrity import CANONICAL_VALUES, normalise_text
-from churnlab.operators.windows import complete_rows, customer_base
 
 
 def cohort_retention_curve(customers: DataFrame, as_of=None) -> DataFrame:
@@ -39,11 +38,12 @@ def cohort_retention_curve(customers: DataFrame, as_of=None) -> DataFrame:
                     percent_half_up("retained", "customers").alias("retention_percent")))
 
 
-def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame, as_of=None) -> DataFrame:
+def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Churn of contacted customers against similar ones without a contact, per value segment.
 
     Similar customers share value segment, lifetime category and contract type (spellings that
-    mean no known type are one group). A contact after the churn date doesn't count. Rates are
+    mean no known type are one group). All customers with a label, a monthly charge and a tenure
+    count, whenever they signed up. A contact after the churn date doesn't count. Rates are
     percentages over the contacted customers that have similar ones; repeated contacts change
     nothing.
     """
@@ -54,7 +54,8 @@ def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame, as_of
         | (F.col("first_contact") <= F.col("last_update_date")))
     contract = normalise_text(F.col("contract_type"))
     known = [value.lower() for value in CANONICAL_VALUES["customers", "contract_type"]]
-    alike = (complete_rows(customer_base(customers, as_of)).where("churn_flag is not null")
+    alike = (customers
+             .where("churn_flag is not null and monthly_charges is not null and tenure_months is not null")
              .join(first, "customer_id", "left")
              .groupBy(bands.customer_value_segment("monthly_charges").alias("customer_value_segment"),
                       bands.customer_lifetime_category("tenure_months").alias("lifetime"),

@@ -35,6 +35,14 @@ def test_contact_uplift(spark, odd):
     # Customer 3 was only called after leaving; customer 6 has nobody like them.
     calls = [(1, dt.date(2024, 6, 1)), (1, dt.date(2024, 6, 1)), (2, dt.date(2024, 7, 1)),
              (3, dt.date(2024, 6, 2)), (6, dt.date(2024, 2, 1)), (7, dt.date(2024, 2, 1))]
+    # The same customers in another segment, signed up long ago and without total charges.
+    old = customers.selectExpr(*[{"customer_id": "customer_id + 10 as customer_id",
+                                  "created_date": "date'2015-01-01' as created_date",
+                                  "monthly_charges": "cast(70 as decimal(10,2)) as monthly_charges",
+                                  "total_charges": "cast(null as decimal(10,2)) as total_charges"}.get(c, c)
+                                 for c in customers.columns])
+    customers, calls = customers.unionByName(old), calls + [(i + 10, day) for i, day in calls]
     contacts = spark.createDataFrame(calls, "customer_id long, contact_date date")
-    got = [tuple(r) for r in retention_uplift_by_segment(customers, contacts).collect()]
-    assert got == [("Low Value", 3, 2, 50.0, 33.333333, -16.666667)]
+    got = sorted(tuple(r) for r in retention_uplift_by_segment(customers, contacts).collect())
+    assert got == [("Low Value", 3, 2, 50.0, 33.333333, -16.666667),
+                   ("Medium Value", 3, 2, 50.0, 33.333333, -16.666667)]
