@@ -4,8 +4,9 @@ The pieces come from an existing vocabulary; their probabilities are learned fro
 documents by a few rounds of expectation-maximisation. These start from weights that follow Zipf's
 law over the places in the vocabulary's list, as it holds no probabilities. As no piece crosses
 a word, a text's probability is the product over its words, and each distinct word of the corpus
-is scored once. Words then meet documents in blocks: documents are dealt into blocks of a bounded number of bytes, and each block gets the scores of its own distinct words. No table
-of all words is ever sent to a task.
+is scored once. Words then meet documents in blocks: documents are dealt into blocks of a bounded
+number of bytes, and each block gets the scores of its own distinct words. No table of all words
+is ever sent to a task.
 
 The same table holds how often each word occurs, which gives the add-one word model that the
 subword model is compared with.
