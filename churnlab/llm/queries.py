@@ -61,6 +61,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find(_read(spark, tables_dir, "documents"), size=4, percent=85)
 
 
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the smallest id of those whose SimHash fingerprints differ in 3 bits or fewer."""
+    from churnlab.llm.simhash import simhash_duplicates
+
+    return simhash_duplicates(_read(spark, tables_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur earlier."""
     from churnlab.llm.repeats import remove_repeats
