@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlab.sources.storage import stored
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     """Buckets per group: as many as the session shuffles into, which follows the data."""
@@ -86,6 +88,30 @@ def prefix_sums(df: DataFrame, by: Sequence[str], order: str, weights: Sequence[
     return rows.drop("_bucket", *[f"_o_{w}" for w in weights])
 
 
+def numbered(rows: DataFrame, by: str, order: Sequence[str | Column]) -> DataFrame:
+    """Number the rows of each group in the given order, which may mix columns and directions.
+
+    Adds ``place`` (0, 1, ... in the group), ``group_size`` and ``group_number`` (the same for all
+    rows of a group, ascending with ``by``; NULL is a group of its own and comes first). Rows are
+    range-sorted over all tasks and numbered there, so a group may fill many tasks; only the number
+    of rows that each task has of each group is added up across them.
+    """
+    keys = [F.asc_nulls_first(by), *order]
+    placed = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    group = Window.partitionBy("_by")
+    before = group.orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (placed.groupBy(F.col("_part").alias("_in"), F.col(by).alias("_by"))
+              .agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+              .select("_in", "_by", F.min("_first").over(group).alias("group_number"),
+                      F.sum("_n").over(group).alias("group_size"),
+                      (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return (placed.join(pieces, (F.col("_part") == F.col("_in")) & F.col(by).eqNullSafe(F.col("_by")))
+            .withColumn("place", F.col("_at") + F.col("_shift"))
+            .drop("_at", "_part", "_in", "_by", "_shift"))
+
+
 def exact_quantiles(long: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
                     buckets: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (group, prob).

@@ -21,6 +21,7 @@ from churnlab.operators import retention as RT
 from churnlab.operators import summaries as S
 from churnlab.operators import windows as W
 from churnlab.plans import features as FT
+from churnlab.sources.storage import stored
 from churnlab.sources.tables import load_tables, read_table, source_table_counts
 
 
@@ -153,9 +154,18 @@ def cohort_retention_curve(spark, tables_dir, as_of=None):
     return RT.cohort_retention_curve(_customers(spark, tables_dir), as_of)
 
 
-def retention_uplift_by_segment(spark, tables_dir):
+def retention_uplift_by_segment(spark, tables_dir, as_of=None):
     contacts = read_table(spark, tables_dir, "retention_contacts")
-    return RT.retention_uplift_by_segment(_customers(spark, tables_dir), contacts)
+    return RT.retention_uplift_by_segment(_customers(spark, tables_dir), contacts, as_of)
+
+
+def retention_campaign_list(spark, tables_dir, as_of=None, least: float = 0.7):
+    """Customers to call by value segment, from the stored scores of the best stored model."""
+    scores = read_table(spark, tables_dir, "churn_scores")
+    best = E.best_model_name(_scored(spark, tables_dir))
+    return RT.campaign_list(churn_features(spark, tables_dir, as_of),
+                            scores.join(best, "model_name", "left_semi"),
+                            read_table(spark, tables_dir, "retention_contacts"), as_of, least)
 
 
 # ---------------------------------------------------------------- profiling
@@ -253,12 +263,24 @@ def source_integrity_report(spark, tables_dir, as_of=None, quarantine: str | Non
     path = quarantine or job_folder(spark, "quarantine")
     I.quarantine_rows(tables, as_of).write.mode("overwrite").partitionBy(
         "table_name", "check_name").parquet(path)
-    report = I.source_integrity_report(tables, as_of).persist()
+    report = stored(I.source_integrity_report(tables, as_of), "integrity_report")
     if strict:
         I.assert_customer_keys(report)
     return report
 
 
+def source_tables_cleaning(spark, tables_dir, output: str | None = None):
+    """Write the six inputs without repeats, ticket versions, stray spellings and unknown customers
+    below ``output``, and return each customer's cleaned activity. The written tables, and the rows
+    of unknown customers, are read with ``cleaned_tables`` and ``quarantined_rows``."""
+    from churnlab.operators import cleaning as C
+    from churnlab.sources.storage import job_folder
+    tables = load_tables(spark, tables_dir)
+    folder = output or job_folder(spark, "source_tables_cleaning")
+    C.write_cleaned(tables, folder)
+    return C.activity_totals(C.cleaned_tables(spark, folder, tables))
+
+
 def customer_id_uniqueness(spark, tables_dir):
     return I.customer_id_uniqueness_check(_customers(spark, tables_dir))
 
@@ -309,9 +331,13 @@ def impute_mode(spark, tables_dir):
     return fill(_customers(spark, tables_dir))
 
 
-def encode_categories(spark, tables_dir):
+def encode_categories(spark, tables_dir, output: str | None = None):
+    """Codes of every text value, kept in ``<output>/codes`` to encode later rows the same way."""
     from churnlab.plans.training import encode_categories as encode
-    return encode(_customers(spark, tables_dir))
+    from churnlab.sources.storage import job_folder
+    path = f"{output or job_folder(spark, 'encode_categories')}/codes"
+    encode(_customers(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def encode_target(spark, tables_dir):
@@ -438,9 +464,9 @@ def churn_predictions(spark, tables_dir, seed: int = 42):
         "customer_id", "model_name", "predicted_churn", "churn_probability")
 
 
-def _customer_run(spark, tables_dir, seed=42):
+def _customer_run(spark, tables_dir, seed=42, with_cv=True):
     prepared, T = _customer_training(spark, tables_dir, seed)
-    return T.train_models(prepared, T.CUSTOMER_FEATURE_NAMES)
+    return T.train_models(prepared, T.CUSTOMER_FEATURE_NAMES, with_cv=with_cv)
 
 
 def model_leaderboard(spark, tables_dir, seed: int = 42):
@@ -449,8 +475,11 @@ def model_leaderboard(spark, tables_dir, seed: int = 42):
 
 def feature_importance(spark, tables_dir, seed: int = 42, k: int = 10):
     """Top features of the chosen model by impurity importance; none for a linear winner."""
+    return _top_features(spark, _customer_run(spark, tables_dir, seed, with_cv=False), k)
+
+
+def _top_features(spark, run, k: int = 10):
     from churnlab.operators import models as ML
-    run = _customer_run(spark, tables_dir, seed)
     schema = "rank int, feature string, importance double"
     if run.best == "logistic_regression":
         return spark.createDataFrame([], schema)
@@ -484,7 +513,7 @@ def churn_model_training(spark, tables_dir, as_of=None, seed: int = 42,
     from churnlab.sources.csv import csv_save
     from churnlab.sources.storage import job_folder
     _, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed)
-    scored = T.scored_test_rows(run).persist()
+    scored = T.scored_test_rows(run)
     folder = output or job_folder(spark, "churn_model_training")
     save_run(spark, run, prep, f"{folder}/run")
     csv_save(scored.drop("customer_id"), f"{folder}/scored_test_rows")
@@ -500,7 +529,7 @@ def churn_risk_scoring(spark, tables_dir, as_of=None, seed: int = 42,
     from churnlab.functions.clock import resolve_as_of, ts_literal
     from churnlab.sources.storage import job_folder
     features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, seed, False, saved_run)
-    scored = T.score_rows(run, T.prepare_for_scoring(features, prep)).persist()
+    scored = stored(T.score_rows(run, T.prepare_for_scoring(features, prep)), "risk_scores")
     table = scores_table or job_folder(spark, "churn_scores")
     (scored.select("customer_id", "model_name",
                    F.current_timestamp().cast("timestamp_ntz").alias("scored_at"),
@@ -520,6 +549,50 @@ def unlabelled_customer_scoring(spark, tables_dir, as_of=None, seed: int = 42,
     return scored.select("customer_id", "churn_probability", "predicted_churn")
 
 
+def best_model_evaluation(spark, tables_dir, as_of=None, seed: int = 42, output: str | None = None):
+    """Train on the feature table and evaluate the best model on its test customers: the report
+    with its counts, also written to ``<output>/evaluation``. ``<output>/important_features`` gets
+    the ten features that matter most to a tree model, and no rows for logistic regression."""
+    from churnlab.sources.storage import job_folder
+    run = _feature_run(spark, tables_dir, as_of, seed, with_cv=False)[3]
+    folder = output or job_folder(spark, "best_model_evaluation")
+    scored = run.predictions.where(F.col("model_name") == run.best).withColumnRenamed("label", "actual")
+    E.model_evaluation(scored).write.mode("overwrite").parquet(f"{folder}/evaluation")
+    _top_features(spark, run).write.mode("overwrite").parquet(f"{folder}/important_features")
+    return spark.read.parquet(f"{folder}/evaluation")
+
+
+def train_next_quarter_model(spark, tables_dir, folder: str, train_at="2024-07-01 00:00:00",
+                             seed: int = 42, specs=None) -> None:
+    """Learn from the customers of ``train_at`` who left within three months, choose the best model
+    by test AUC and keep the run, with its preparation, in ``folder``."""
+    from churnlab.operators.models import DEFAULT_SPECS
+    from churnlab.plans import training as T
+    from churnlab.plans.forecast import customers_at
+    from churnlab.plans.saved import save_run
+    prepared, prep = T.prepare_feature_rows(customers_at(load_tables(spark, tables_dir), train_at), seed)
+    run = T.train_models(prepared, prep.names, specs or DEFAULT_SPECS, with_cv=False)
+    save_run(spark, run, prep, folder)
+
+
+def next_quarter_churn_forecast(spark, tables_dir, score_at="2024-10-01 00:00:00",
+                                saved_run: str | None = None):
+    """Probability that each customer of ``score_at`` leaves within three months, and whether they
+    did. The model comes from ``saved_run``, a folder of ``train_next_quarter_model``; without one
+    it is trained first, a quarter back by default."""
+    from churnlab.plans import training as T
+    from churnlab.plans.forecast import customers_at
+    from churnlab.plans.saved import load_run
+    from churnlab.sources.storage import job_folder
+    if saved_run is None:
+        saved_run = f"{job_folder(spark, 'next_quarter_churn')}/run"
+        train_next_quarter_model(spark, tables_dir, saved_run)
+    run, prep = load_run(spark, saved_run)
+    rows = customers_at(load_tables(spark, tables_dir), score_at).withColumnRenamed("churn", "label")
+    return T.score_rows(run, T.prepare_for_scoring(rows, prep), ("customer_id", "label")).select(
+        "customer_id", "churn_probability", F.col("label").alias("actual_churn"))
+
+
 def churn_results_export(spark, tables_dir, output: str | None = None):
     """Best stored model's labelled scores with risk bands, written as one headed CSV folder;
     returns the rows read back from the written files."""
@@ -566,6 +639,20 @@ def csv_customers(spark, csv_path: str):
     return csv_load(spark, csv_path, required=["customer_id", "churn_flag"])
 
 
+def prepared_csv_table(spark, csv_path: str, target: str = "churn_flag", ignore=("customer_id",),
+                       keep=("customer_id",), output: str | None = None):
+    """Rows of any headed CSV table ready for training: ``keep``, features and label. Fills and codes
+    are kept in ``<output>/preparation`` for ``load_table_preparation``."""
+    from churnlab.plans import loaded as L
+    from churnlab.sources.csv import csv_load
+    from churnlab.sources.storage import job_folder
+    rows = csv_load(spark, csv_path)
+    prep, codes = L.fit_table(rows, target, ignore)
+    folder = output or job_folder(spark, "prepared_csv_table")
+    L.save_table_preparation(spark, prep, codes, f"{folder}/preparation")
+    return L.apply_table(rows, prep, codes, keep)
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_folders(spark, job, folder):

@@ -135,6 +135,17 @@ def classification_report(scored: DataFrame, by: str = "model_name") -> DataFram
                                      F.col("_r.support").cast("bigint").alias("support"))
 
 
+def model_evaluation(scored: DataFrame, by: str = "model_name") -> DataFrame:
+    """The classification report with the counts behind it: on the rows of the two classes,
+    ``predicted_0`` and ``predicted_1`` say how the customers of that class were predicted."""
+    counts = _cell_counts(scored, by).select(F.col(by).alias("_by"), F.explode(F.array(*[
+        F.struct(F.lit(str(x)).alias("_row"), F.col(f"_c{x}0").alias("predicted_0"),
+                 F.col(f"_c{x}1").alias("predicted_1")) for x in (0, 1)])).alias("_c")).select("_by", "_c.*")
+    report = classification_report(scored, by)
+    return (report.join(counts, (F.col(by) == F.col("_by")) & (F.col("row") == F.col("_row")), "left")
+            .select(*report.columns, "predicted_0", "predicted_1"))
+
+
 def _preference(name_col: str) -> F.Column:
     pos = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col(name_col))
     return F.when(pos > 0, pos).otherwise(F.lit(len(MODEL_ORDER) + 1))

@@ -164,7 +164,8 @@ def encode_target(df: DataFrame, target: str = "churn_flag", id_col: str = "cust
 
 def charge_features(df: DataFrame, monthly: str = "monthly_charges",
                     total: str = "total_charges", tenure: str | None = None) -> DataFrame:
-    """Estimated total, charge per tenure month and total-to-monthly ratio, as doubles.
+    """Estimated total, charge per tenure month and total-to-monthly ratio, as doubles. A feature
+    of which an input column is absent is left out.
 
     The tenure column is ``tenure`` when present, else ``tenure_months``. A NULL input gives
     NULL, and so does a zero divisor (never infinity or NaN). Products of exact decimals are
@@ -173,11 +174,13 @@ def charge_features(df: DataFrame, monthly: str = "monthly_charges",
     if tenure is None:
         tenure = "tenure" if "tenure" in df.columns else "tenure_months"
     m, t, tc = F.col(monthly), F.col(tenure), F.col(total)
-    return df.withColumns({
-        "total_charges_estimated": (m * t).cast("double"),
-        "charges_per_tenure": F.try_divide(m.cast("double"), (t + 1).cast("double")),
-        "charges_ratio": F.try_divide(tc.cast("double"), (m + 1).cast("double")),
-    })
+    made = {
+        "total_charges_estimated": ({monthly, tenure}, (m * t).cast("double")),
+        "charges_per_tenure": ({monthly, tenure}, F.try_divide(m.cast("double"), (t + 1).cast("double"))),
+        "charges_ratio": ({monthly, total}, F.try_divide(tc.cast("double"), (m + 1).cast("double"))),
+    }
+    return df.withColumns({name: value for name, (inputs, value) in made.items()
+                           if inputs <= set(df.columns)})
 
 
 def tenure_groups(df: DataFrame, tenure: str = "tenure_months") -> DataFrame:

@@ -1,4 +1,5 @@
-"""How long customers stay, and whether contacts that try to keep them go with lower churn."""
+"""How long customers stay, whether contacts that try to keep them go with lower churn, and whom
+to contact next."""
 
 from __future__ import annotations
 
@@ -6,9 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions import bands
-from churnlab.functions.clock import date_literal, minus_months, resolve_as_of
+from churnlab.functions.clock import (date_literal, first_date_on_or_after, minus_months,
+                                      resolve_as_of)
 from churnlab.functions.rates import percent_half_up
+from churnlab.functions.ranking import numbered
 from churnlab.operators.integrity import CANONICAL_VALUES, normalise_text
+from churnlab.operators.windows import complete_rows, customer_base
 
 
 def cohort_retention_curve(customers: DataFrame, as_of=None) -> DataFrame:
@@ -38,12 +42,12 @@ def cohort_retention_curve(customers: DataFrame, as_of=None) -> DataFrame:
                     percent_half_up("retained", "customers").alias("retention_percent")))
 
 
-def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame) -> DataFrame:
+def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame, as_of=None) -> DataFrame:
     """Churn of contacted customers against similar ones without a contact, per value segment.
 
     Similar customers share value segment, lifetime category and contract type (spellings that
-    mean no known type are one group). All customers with a label, a monthly charge and a tenure
-    count, whenever they signed up. A contact after the churn date doesn't count. Rates are
+    mean no known type are one group). Only labelled customers of the feature table's population count:
+    signed up within three years, with both charges and a month of tenure. A contact after the churn date doesn't count. Rates are
     percentages over the contacted customers that have similar ones; repeated contacts change
     nothing.
     """
@@ -54,8 +58,7 @@ def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame) -> Da
         | (F.col("first_contact") <= F.col("last_update_date")))
     contract = normalise_text(F.col("contract_type"))
     known = [value.lower() for value in CANONICAL_VALUES["customers", "contract_type"]]
-    alike = (customers
-             .where("churn_flag is not null and monthly_charges is not null and tenure_months is not null")
+    alike = (complete_rows(customer_base(customers, as_of)).where("churn_flag is not null")
              .join(first, "customer_id", "left")
              .groupBy(bands.customer_value_segment("monthly_charges").alias("customer_value_segment"),
                       bands.customer_lifetime_category("tenure_months").alias("lifetime"),
@@ -78,3 +81,29 @@ def retention_uplift_by_segment(customers: DataFrame, contacts: DataFrame) -> Da
                         F.round(own, 6).alias("contacted_churn_rate"),
                         F.round(similar, 6).alias("similar_churn_rate"),
                         F.round(similar - own, 6).alias("uplift_points"))
+
+
+def campaign_list(features: DataFrame, scores: DataFrame, contacts: DataFrame, as_of=None,
+                  least: float = 0.7) -> DataFrame:
+    """Customers to call, ranked within their value segment, with what stands behind the risk.
+
+    ``features`` is the feature table and ``scores`` one model's scores; a customer's latest score
+    counts. Listed are customers not known to have left whose churn probability is at least
+    ``least``: the likeliest first, then the highest monthly charge, then the smallest id. Ranks are
+    numbered over all tasks, so one segment may hold most customers. ``last_contact_date`` is the
+    latest retention contact before the clock; repeated contacts change nothing.
+    """
+    latest = (scores.groupBy("customer_id")
+              .agg(F.max_by("churn_probability", "scored_at").alias("churn_probability")))
+    before = F.col("contact_date") < date_literal(first_date_on_or_after(resolve_as_of(as_of)))
+    called = contacts.where(before).groupBy("customer_id").agg(F.max("contact_date").alias("last_contact_date"))
+    risky = (features.where("coalesce(churn, 0) = 0")
+             .join(latest.where(F.col("churn_probability") >= least), "customer_id")
+             .join(called, "customer_id", "left")
+             .select("customer_value_segment", "customer_id", "churn_probability", "monthly_charges",
+                     "payment_risk_category", "service_usage_category", "competition_exposure",
+                     "engagement_level", "last_contact_date"))
+    ranked = numbered(risky, "customer_value_segment",
+                      [F.desc("churn_probability"), F.desc("monthly_charges"), F.asc("customer_id")])
+    return ranked.select("customer_value_segment", (F.col("place") + 1).alias("campaign_rank"),
+                         *risky.columns[1:])

@@ -27,7 +27,7 @@ from churnlab.functions.bands import risk_category
 from churnlab.operators import models as ML
 from churnlab.operators import prepare as P
 from churnlab.operators.evaluate import pick_best, roc_auc
-from churnlab.sources.storage import checkpoint_root
+from churnlab.sources.storage import checkpoint_root, stored
 from churnlab.sources.tables import CUSTOMER_COLUMNS, REQUIRED_COLUMNS
 
 # The 15 text attributes of the customer table, in table order.
@@ -271,7 +271,7 @@ def train_models(prepared: DataFrame, feature_names: Sequence[str],
             if with_cv else None
         models = {s.name: f.result() for s, f in zip(specs, fitted)}
         cv = cv_future.result() if cv_future is not None else None
-    preds = test_predictions(models, prepared, specs).persist()
+    preds = stored(test_predictions(models, prepared, specs), "test_predictions")
     aucs = roc_auc(preds.withColumnRenamed("label", "actual")).select(
         "model_name", F.col("auc").alias("test_auc"))
     if cv is None:
@@ -281,9 +281,10 @@ def train_models(prepared: DataFrame, feature_names: Sequence[str],
     board = cv.join(aucs, "model_name", "left").select("model_name", "cv_mean", "cv_std",
                                                        "test_auc")
     board = pick_best(board, metric=select_by).orderBy("_rank").select(
-        "model_name", "cv_mean", "cv_std", "test_auc", "is_best").persist()
-    best_rows = board.where("is_best").select("model_name").collect()
-    best = best_rows[0].model_name if best_rows else specs[0].name
+        "model_name", "cv_mean", "cv_std", "test_auc", "is_best")
+    ranked = board.collect()  # a row per model
+    board = prepared.sparkSession.createDataFrame(ranked, board.schema)
+    best = next((row.model_name for row in ranked if row.is_best), specs[0].name)
     return TrainingRun(models, {s.name: s for s in specs}, board, preds, best,
                        list(feature_names))
 
@@ -295,9 +296,9 @@ def scored_test_rows(run: TrainingRun) -> DataFrame:
                     "churn_probability", risk_category("churn_probability").alias("risk_category"))
 
 
-def score_rows(run: TrainingRun, rows: DataFrame) -> DataFrame:
+def score_rows(run: TrainingRun, rows: DataFrame, keep: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Score prepared rows with the best model: probability, class and risk band."""
     spec = run.specs[run.best]
-    p = ML.predict(run.models[run.best], spec, rows, keep=("customer_id",))
-    return p.select("customer_id", "model_name", "churn_probability", "predicted_churn",
+    p = ML.predict(run.models[run.best], spec, rows, keep=keep)
+    return p.select(*keep, "model_name", "churn_probability", "predicted_churn",
                     risk_category("churn_probability").alias("risk_category"))

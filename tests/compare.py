@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["customers", "usage_data", "payments", "support_tickets", "customer_interactions",
-          "engagement_analytics", "churn_scores"]
+          "engagement_analytics", "churn_scores", "retention_contacts"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

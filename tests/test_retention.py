@@ -1,10 +1,14 @@
 """Retention curves and contact uplift on small rows with results worked out by hand."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from churnlab import jobs
-from churnlab.operators.retention import cohort_retention_curve, retention_uplift_by_segment
+from churnlab.operators.retention import (campaign_list, cohort_retention_curve,
+                                         retention_uplift_by_segment)
 
 
 def test_retention_curve(spark):
@@ -35,14 +39,37 @@ def test_contact_uplift(spark, odd):
     # Customer 3 was only called after leaving; customer 6 has nobody like them.
     calls = [(1, dt.date(2024, 6, 1)), (1, dt.date(2024, 6, 1)), (2, dt.date(2024, 7, 1)),
              (3, dt.date(2024, 6, 2)), (6, dt.date(2024, 2, 1)), (7, dt.date(2024, 2, 1))]
-    # The same customers in another segment, signed up long ago and without total charges.
-    old = customers.selectExpr(*[{"customer_id": "customer_id + 10 as customer_id",
-                                  "created_date": "date'2015-01-01' as created_date",
-                                  "monthly_charges": "cast(70 as decimal(10,2)) as monthly_charges",
-                                  "total_charges": "cast(null as decimal(10,2)) as total_charges"}.get(c, c)
-                                 for c in customers.columns])
-    customers, calls = customers.unionByName(old), calls + [(i + 10, day) for i, day in calls]
+    # Customers who signed up long ago, or have no total charges, change nothing.
+    old = customers.withColumns({"customer_id": F.col("customer_id") + 10, "created_date": F.lit(dt.date(2015, 1, 1))})
+    new = customers.withColumns({"customer_id": F.col("customer_id") + 20,
+                                 "total_charges": F.lit(None).cast("decimal(12,2)")})
+    customers = customers.unionByName(old).unionByName(new)
+    calls += [(i + more, day) for i, day in calls for more in (10, 20)]
     contacts = spark.createDataFrame(calls, "customer_id long, contact_date date")
     got = sorted(tuple(r) for r in retention_uplift_by_segment(customers, contacts).collect())
-    assert got == [("Low Value", 3, 2, 50.0, 33.333333, -16.666667),
-                   ("Medium Value", 3, 2, 50.0, 33.333333, -16.666667)]
+    assert got == [("Low Value", 3, 2, 50.0, 33.333333, -16.666667)]
+
+
+def test_campaign_ranks(spark):
+    """Made-up customers with many ties, nine tenths of them in one segment."""
+    draw = random.Random(5)
+    rows = [(i, "Low Value" if i % 10 else draw.choice(["High Value", "Medium Value"]), draw.choice([0, 0, 1, None]),
+             Decimal(draw.randrange(20, 25)), draw.choice([None, 0.2, 0.7, 0.8, 0.9])) for i in range(2000)]
+    features = spark.createDataFrame([(*r[:4], "a", "b", "c", "d") for r in rows], """
+        customer_id long, customer_value_segment string, churn int, monthly_charges decimal(10,2),
+        payment_risk_category string, service_usage_category string, competition_exposure string,
+        engagement_level string""")
+    scores = spark.createDataFrame([(r[0], dt.datetime(2024, 1, 1), r[4]) for r in rows]
+                                   + [(r[0], dt.datetime(2023, 1, 1), 0.95) for r in rows if r[4]],
+                                   "customer_id long, scored_at timestamp_ntz, churn_probability double")
+    contacts = spark.createDataFrame([(k, day) for k in range(0, 2000, 3) for day in (
+        dt.date(2024, 3, 1), dt.date(2024, 12, 31), dt.date(2024, 12, 31), dt.date(2025, 1, 1))],
+        "customer_id long, contact_date date")
+    got = {(r.customer_value_segment, r.campaign_rank): (r.customer_id, r.last_contact_date)
+           for r in campaign_list(features, scores, contacts).collect()}
+    want = {}
+    for segment in {r[1] for r in rows}:
+        listed = sorted((-r[4], -r[3], r[0]) for r in rows if r[1] == segment and not r[2] and (r[4] or 0) >= 0.7)
+        for rank, (*_, customer) in enumerate(listed, 1):
+            want[segment, rank] = customer, None if customer % 3 else dt.date(2024, 12, 31)
+    assert got == want
