@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.llm.stored import settled, stored, working_folder
 from churnlab.llm.words import SPACES, whole_text
-from churnlab.sources.storage import job_folder
 
 _STORE = "spark.sql.streaming.stateStore"
 #: State on disk; changes are checkpointed rather than whole stores, and no space is set aside
@@ -75,10 +75,18 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, content: DataFr
 
     With a ``folder`` of an earlier call, its state goes on: the new documents are compared
     with all earlier ones, and the result covers both. ``content`` must then hold the texts of
-    all of them; it is ``docs`` otherwise.
+    all of them; it is ``docs`` otherwise. Without a folder, the state is removed once the result
+    is stored.
     """
+    if folder:
+        return _groups(docs, folder, content, digest)
+    spark = docs.sparkSession
+    return settled(spark, lambda: _groups(docs, working_folder(spark, "exact_duplicates"), content, digest),
+                   "exact_groups")
+
+
+def _groups(docs: DataFrame, folder: str, content: DataFrame | None, digest) -> DataFrame:
     spark = docs.sparkSession
-    folder = folder or job_folder(spark, "exact_duplicates")
     arrivals = docs.select("doc_id", digest(packed()).alias("digest"),
                            F.char_length(whole_text()).cast("long").alias("points"),
                            F.input_file_name().alias("located_in"))
@@ -102,9 +110,7 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, content: DataFr
     differ = (texts.join(hits, "doc_id").groupBy("digest")
               .agg(F.min("bytes").alias("least"), F.max("bytes").alias("greatest"))
               .where("least != greatest").select("digest"))
-    path = f"{job_folder(spark, 'exact_duplicates')}/differ"
-    differ.write.parquet(path)
-    differ = spark.read.schema(differ.schema).parquet(path)
+    differ = stored(differ, "exact_differ")
     columns = ["doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id").alias("kept"),
                "digest", "located_in"]
     if not differ.take(1):

@@ -7,11 +7,11 @@ similarity if they share enough of their first ones. Partial products are summed
 pairs below the bound that their sizes give are discarded before any text is compared.
 
 Equal sets are one row of the matrix. Each set is first compared with the central set of its
-n-grams, which connects most of a large group at one comparison per member. What remains is
-multiplied in another basis: sets that share an n-gram are written as their differences from its
-central set. Two near sets that both differ much from it must share most of these differences,
-and those are rare, so members that just miss the similarity are not paired with their whole
-group. No link between components is lost.
+n-grams, which connects most of a large group at one comparison per member. Of what remains, columns
+that few sets have are multiplied as they are. Columns that many sets have are multiplied in another
+basis: their sets are written as their differences from the column's central set. Two near sets that
+both differ much from it must share most of these differences, and those are rare, so members that
+just miss the similarity are not paired with their whole group. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from churnlab.llm import words as W
 from churnlab.llm.components import components
-from churnlab.llm.stored import stored
+from churnlab.llm.stored import settled, stored
 
 #: Counters of the sketch that tells frequent n-grams from rare ones. It only orders n-grams:
 #: any order gives the same result.
 SLOTS_LOG2 = 20
 _SHIFT = np.uint64(64 - SLOTS_LOG2)
 _PARTS = 64
+#: Sets that have an n-gram, from which on it is multiplied by differences. Both ways find the same.
+CROWD = 32
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,16 +115,18 @@ def _firsts(texts: DataFrame, sketch, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, "shingle long, node long, n long")
 
 
-def _product(left: DataFrame, right: DataFrame, percent: int, where: str) -> DataFrame:
-    """Pairs of sets that share enough of their first n-grams: a, b, shared."""
+def _product(left: DataFrame, right: DataFrame, percent: int, where: str, spare: str = "0") -> DataFrame:
+    """Pairs of sets that share enough of their first n-grams: a, b, shared. ``spare`` says how many
+    more they may share at most among n-grams that are not in the two tables."""
     left = left.select("shingle", *[F.col(c).alias(f"{c}_a") for c in left.columns if c != "shingle"])
     right = right.select("shingle", *[F.col(c).alias(f"{c}_b") for c in right.columns if c != "shingle"])
     near = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     counts = (left.join(right, "shingle").where(near).where(where)
-              .groupBy("node_a", "node_b", "n_a", "n_b").agg(F.count("*").alias("shared")))
+              .groupBy("node_a", "node_b", "n_a", "n_b")
+              .agg(F.count("*").alias("shared"), F.max(F.expr(spare)).alias("spare")))
     needed = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
     beyond = f"(greatest(n_a, n_b) - (greatest(n_a, n_b) + floor(-{percent} * greatest(n_a, n_b) / 100) + 1))"
-    return (counts.where(f"shared + {beyond} >= {needed}")
+    return (counts.where(f"shared + spare + {beyond} >= {needed}")
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "shared"))
 
 
@@ -230,15 +234,39 @@ def _meeting(differences: DataFrame, joined: DataFrame, percent: int) -> DataFra
 
 
 def _apart(postings: DataFrame, joined: DataFrame) -> DataFrame:
-    """The postings of n-grams that occur in more than one component, with the components."""
+    """The postings of n-grams that occur in more than one component, with the components and with
+    whether the n-gram is crowded."""
     placed = (postings.join(joined, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = (placed.groupBy("shingle").agg(F.min("component").alias("least"),
-                                           F.max("component").alias("most"))
-             .where("least != most").select("shingle"))
+                                           F.max("component").alias("most"),
+                                           (F.count("*") > CROWD).alias("crowded"))
+             .where("least != most").select("shingle", "crowded"))
     return stored(placed.join(mixed, "shingle"), "near_apart")
 
 
+def _uncrowded(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that share an n-gram few sets have, and may share
+    enough in all: a, b."""
+    crowded = apart.where("crowded").groupBy("node").agg(F.count("*").alias("crowded_ones"))
+    few = (apart.where("not crowded").select("shingle", "node", "n", "component")
+           .join(crowded, "node", "left").na.fill(0, ["crowded_ones"]))
+    return _product(few, few, percent, "component_a != component_b and node_a < node_b",
+                    "least(crowded_ones_a, crowded_ones_b)")
+
+
+def _shared(texts: DataFrame, counts, size: int, percent: int) -> DataFrame:
+    """The first n-grams of each set that are also among those of another: shingle, node, n, central
+    (how much of what the set lists is shared). A set that shares much is close to the middle of its
+    group, and many others are near it."""
+    postings = stored(_firsts(texts, counts, size, percent), "near_firsts")
+    met = (postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+           .where("least != most").select("shingle"))
+    shared = stored(postings.join(met, "shingle").distinct(), "near_shared")
+    central = shared.groupBy("node").agg((F.count("*") / F.first("n")).alias("central"))
+    return shared.join(central, "node")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by near-equal sets of n-grams of words.
 
@@ -248,6 +276,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``size`` words counts as one n-gram; NULL, empty and blank texts have none and stay alone.
     Rows that repeat a doc_id are compared as documents of their own.
     """
+    return settled(docs.sparkSession, lambda: _grouped(docs, size, percent), "near_duplicates")
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", W.utf8().alias("text"))
     first = stored(_sizes_and_sketch(texts, size), "near_sets")
@@ -260,30 +292,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     if not sketch:
         return alone
     counts = spark.sparkContext.broadcast(sketch)
-    postings = stored(_firsts(texts, counts, size, percent), "near_firsts")
-    met = (postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-           .where("least != most").select("shingle"))
-    shared = stored(postings.join(met, "shingle").distinct(), "near_shared")
+    shared = settled(spark, lambda: _shared(texts, counts, size, percent), "near_central")
 
     owners = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     held = owners.join(shared.select("node").distinct(), "node")
     held = stored(texts.join(held, "doc_id").dropDuplicates(["node"]).select("node", "text"), "near_texts")
 
-    # A set that shares much of what it lists is close to the middle of its group, and many
-    # others are near it. First every set is compared with one such set.
-    central = shared.groupBy("node").agg((F.count("*") / F.first("n")).alias("central"))
-    shared = stored(shared.join(central, "node"), "near_central")
+    # First every set is compared with one central set.
     best = (_product(shared, _hubs(shared), percent, "node_a != node_b").groupBy("a")
             .agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     links = stored(_linked(best, held, size, percent), "near_links")
 
-    # Then the sets of n-grams that still occur in several components, by their differences from
-    # a central one. Two sets that are too close to it to share a difference are linked with it.
-    around = _around(_apart(shared, components(links)), percent)
-    apart = stored(_differences(around, held, counts, size, percent), "near_differences")
-    links = stored(links.unionByName(apart.where("linked and place = 1").select(
+    # Then the sets of n-grams that still occur in several components: in pairs where few have them,
+    # else by their differences from a central set. Two sets that are too close to it to share a
+    # difference are linked with it.
+    apart = _apart(shared, components(links))
+    links = stored(links.unionByName(_linked(_uncrowded(apart, percent), held, size, percent)), "near_links")
+    crowded = apart.where("crowded").drop("component", "crowded")
+    around = _around(_apart(crowded, components(links)), percent)
+    differences = stored(_differences(around, held, counts, size, percent), "near_differences")
+    links = stored(links.unionByName(differences.where("linked and place = 1").select(
         F.col("node").alias("a"), F.col("hub").alias("b"))), "near_links")
-    rest = _meeting(apart.drop("linked"), components(links), percent)
+    rest = _meeting(differences.drop("linked"), components(links), percent)
     joined = components(links.unionByName(_linked(rest, held, size, percent)))
 
     ids = owners.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))

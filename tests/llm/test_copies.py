@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.llm import near
 from churnlab.llm.components import components
 from churnlab.llm.decontaminate import contaminated_documents
 from churnlab.llm.exact import exact_duplicates
@@ -56,8 +57,9 @@ def test_exact_duplicates_state_goes_on(make_docs, tmp_path):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in got.collect()} == {1: (1, 2), 3: (1, 2), 2: (2, 1)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_near_duplicates(make_docs, size, percent):
+@pytest.mark.parametrize(("size", "percent", "crowd"), [(4, 85, 32), (5, 80, 2)])
+def test_near_duplicates(make_docs, monkeypatch, size, percent, crowd):
+    monkeypatch.setattr(near, "CROWD", crowd)
     rows = corpus()
     sets = {}
     for i, text in rows:
