@@ -150,6 +150,12 @@ def segment_product_churn(spark, tables_dir, as_of=None):
     return R.segment_product_churn(churn_features(spark, tables_dir, as_of))
 
 
+def churn_cohort_search(spark, tables_dir, as_of=None, min_share: float = 1, min_churn_rate: float = 70):
+    """All combinations of up to three attributes whose customers churn at the given rate."""
+    from churnlab.operators.cohorts import churn_cohorts
+    return churn_cohorts(_customers(spark, tables_dir), as_of, min_share, min_churn_rate)
+
+
 def cohort_retention_curve(spark, tables_dir, as_of=None):
     return RT.cohort_retention_curve(_customers(spark, tables_dir), as_of)
 
