@@ -9,19 +9,20 @@ bounds, leave the tasks.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm import lattice as L
 from churnlab.llm.words import whole_text
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters with the marks on them, such as vowel signs.
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Words whose scores a task keeps at a time.
 KEPT_WORDS = 300_000
 #: What is predicted for texts without a letter.

@@ -36,6 +36,7 @@ _OTHER = set("nav navigation menu header footer aside sidebar side ad ads advert
              "promo comment comments reply replies discussion respond cookie consent notice alert popup modal "
              "newsletter subscribe form search login share social related recommended breadcrumb breadcrumbs "
              "pagination complementary contentinfo dialog widget toolbar copyright legal".split())
+_COMMENTS = set("comment comments reply replies discussion respond".split())
 _FORMS = set("form button select textarea input fieldset option".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+")
 
@@ -159,17 +160,25 @@ def element_features(tree: _Tree) -> np.ndarray:
 NAMED = (14, 15, 16)
 
 
+def _marks_article(tag: str, names: frozenset) -> bool:
+    """Whether the markup says that an element is the article. Its tag does, unless it is a reader's
+    comment; a word of its class, id or role does if no word for other parts stands beside it, as
+    in ``main-menu``."""
+    if tag in ("article", "main"):
+        return not names & _COMMENTS
+    return bool(names & {"article", "main", "articlebody"}) and not (names | {tag}) & (_OTHER | _FORMS)
+
+
 def marked_labels(tree: _Tree) -> np.ndarray | None:
     """Whether each element is inside the marked article and in nothing marked otherwise; None
     if the page doesn't mark one."""
     states = np.zeros(len(tree.tags), bool)
     seen = False
     for i in range(1, len(tree.tags)):
-        names = tree.names[i] | {tree.tags[i]}
         states[i] = states[tree.parents[i]]
-        if names & {"article", "main", "articlebody"}:
+        if _marks_article(tree.tags[i], tree.names[i]):
             states[i] = seen = True
-        if names & (_OTHER | _FORMS) and not names & {"article", "main", "articlebody"}:
+        elif (tree.names[i] | {tree.tags[i]}) & (_OTHER | _FORMS):
             states[i] = tree.tags[i] == "header" and states[i]
     return states if seen else None
 

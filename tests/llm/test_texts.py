@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.llm import lattice as L
-from churnlab.llm.language import predict_language, train_languages
+from churnlab.llm.language import _words, predict_language, train_languages
 from churnlab.llm.likelihood import text_likelihood
 from churnlab.llm.mixing import mix_sources
 from churnlab.llm.pages import extract_main_text, main_text, train_extractor
@@ -167,6 +167,26 @@ def test_main_text_leaves_out_short_elements_of_long_articles():
         assert main_text(html, model) == text
 
 
+@pytest.mark.parametrize("other", ['nav class="main-menu"', 'div class="main-sidebar"', 'div id="main comments"',
+                                   'article class="comment"'])
+def test_main_text_without_parts_named_after_the_main_one(other):
+    # Made-up pages, all of which have such a part.
+    def page(i):
+        parts = [f"{sentences('en', 50 * i + j)}, and so on." for j in range(6)]
+        side = f"<{other}><ul><li><a href=/a>{parts[4][:30]}</a><li><a href=/b>{parts[5][:30]}</a></ul></{other.split()[0]}>"
+        article = "".join(f"<p>{p}</p>" for p in parts[:4])
+        return f"<body>{side}<article>{article}</article><footer>{parts[4]}</footer></body>", "\n\n".join(parts[:4])
+
+    model = train_extractor([page(i)[0] for i in range(40)])
+    for html, text in map(page, range(40, 60)):
+        assert main_text(html, model) == text
+
+
+def test_letters_of_a_text():
+    assert _words("5² = 25, ½ Ⅷ _1") == []
+    assert _words("हिन्दी Été l'eau") == ["हिन्दी", "été", "l", "eau"]
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     import corpus_pipeline
 
