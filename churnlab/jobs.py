@@ -116,6 +116,22 @@ def point_in_time_features(spark, tables_dir, as_of="2024-07-01 00:00:00"):
     return FT.point_in_time_features(load_tables(spark, tables_dir), as_of)
 
 
+def incremental_feature_refresh(spark, tables_dir, first="2024-01-01", last="2025-01-01",
+                                folder: str | None = None):
+    """The back-test feature table at ``last``, kept current by a refresh at every month start since
+    ``first``. With the ``folder`` of an earlier call, only refreshes not yet done there are run."""
+    from churnlab.functions.clock import minus_months, resolve_as_of
+    from churnlab.plans.refresh import refresh_features
+    from churnlab.sources.storage import job_folder
+    tables = load_tables(spark, tables_dir)
+    folder = folder or job_folder(spark, "incremental_feature_refresh")
+    at, last = resolve_as_of(first), resolve_as_of(last)
+    while at < last:
+        refresh_features(tables, at, folder)
+        at = minus_months(at, -1)
+    return refresh_features(tables, last, folder)
+
+
 # ---------------------------------------------------------------- reports
 
 def data_quality_report(spark, tables_dir, as_of=None):

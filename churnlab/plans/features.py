@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions import bands
@@ -65,6 +65,12 @@ def _joined(base: DataFrame, tables: Mapping[str, DataFrame], as_of: dt.datetime
     return out
 
 
+def behaviour_columns(as_of) -> list[Column]:
+    """``BEHAVIOUR_COLUMNS`` from the joined summaries, with their defaults and bands."""
+    return [*M.usage_columns(), *M.payment_columns(include_total=False), *M.service_columns(),
+            *M.market_columns(), *M.engagement_columns(as_of)]
+
+
 def churn_features(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     """The 50-column churn feature table as of ``as_of``, ordered by customer_id."""
     as_of = resolve_as_of(as_of)
@@ -75,11 +81,7 @@ def churn_features(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     stored = [F.col(c) for c in FEATURE_COLUMNS[:21]]
     return joined.select(
         *stored,
-        *M.usage_columns(),
-        *M.payment_columns(include_total=False),
-        *M.service_columns(),
-        *M.market_columns(),
-        *M.engagement_columns(as_of),
+        *behaviour_columns(as_of),
         bands.customer_lifetime_category("tenure_months").alias("customer_lifetime_category"),
         bands.customer_value_segment("monthly_charges").alias("customer_value_segment"),
         (F.col("monthly_charges") * F.col("tenure_months")).cast("decimal(18,2)")
@@ -111,11 +113,4 @@ def point_in_time_features(tables: Mapping[str, DataFrame], as_of=None) -> DataF
         check_columns(name, tables[name])
     base = customer_base(tables["customers"], as_of, until=True).select("customer_id")
     joined = _joined(base, tables, as_of, until=True, loaded_by=ts_literal(as_of))
-    return joined.select(
-        "customer_id",
-        *M.usage_columns(),
-        *M.payment_columns(include_total=False),
-        *M.service_columns(),
-        *M.market_columns(),
-        *M.engagement_columns(as_of),
-    )
+    return joined.select("customer_id", *behaviour_columns(as_of))

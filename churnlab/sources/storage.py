@@ -50,3 +50,15 @@ def stored(table: DataFrame, job: str) -> DataFrame:
     path = job_folder(spark, job)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in ``path`` that Spark has written to the end; none if there is
+    no such path."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parent = hadoop.Path(path)
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(parent):
+        return []
+    found = [status.getPath() for status in files.listStatus(parent)]
+    return sorted(p.getName() for p in found if files.exists(hadoop.Path(p, "_SUCCESS")))
