@@ -571,6 +571,45 @@ def unlabelled_customer_scoring(spark, tables_dir, as_of=None, seed: int = 42,
     return scored.select("customer_id", "churn_probability", "predicted_churn")
 
 
+def calibrated_churn_probabilities(spark, tables_dir, as_of=None, seed: int = 42,
+                                   output: str | None = None, specs=None):
+    """Train on the feature table and correct the best model's probabilities to the churn observed,
+    for all its customers. Models, preparation and correction are kept in ``<output>/run``, from
+    which ``calibrated_risk_scoring`` scores later customers."""
+    from churnlab.operators import models as ML
+    from churnlab.plans import calibration as C
+    from churnlab.plans import training as T
+    from churnlab.plans.saved import save_run
+    from churnlab.sources.storage import job_folder
+    features = churn_features(spark, tables_dir, as_of)
+    prepared, prep = T.prepare_feature_rows(features, seed)
+    run = T.train_models(prepared, prep.names, specs or ML.DEFAULT_SPECS, with_cv=False)
+    train = C.held_out_predictions(prepared.where(F.col("split") == "train"), run.specs[run.best])
+    model = C.fit_calibration(train)
+    folder = f"{output or job_folder(spark, 'calibrated_churn_probabilities')}/run"
+    save_run(spark, run, prep, folder)
+    model.write().overwrite().save(f"{folder}/calibration")
+
+    test = run.predictions.where(F.col("model_name") == run.best)
+    unlabelled = T.score_rows(run, T.prepare_for_scoring(features.where(F.col("churn").isNull()), prep))
+    parts = [rows.select("customer_id", F.lit(split).cast("string").alias("split"),
+                         label.cast("int").alias("actual_churn"), "churn_probability")
+             for rows, split, label in ((train, "train", F.col("label")), (test, "test", F.col("label")),
+                                        (unlabelled, None, F.lit(None)))]
+    return C.calibrated(parts[0].unionByName(parts[1]).unionByName(parts[2]), model)
+
+
+def calibrated_risk_scoring(spark, tables_dir, saved_run: str, as_of=None):
+    """Corrected churn probability and risk band of every feature-table customer, from the folder
+    ``run`` of ``calibrated_churn_probabilities``; nothing is trained."""
+    from pyspark.ml.regression import IsotonicRegressionModel
+
+    from churnlab.plans import calibration as C
+    features, _, prep, run, T = _feature_run(spark, tables_dir, as_of, saved=saved_run)
+    scored = T.score_rows(run, T.prepare_for_scoring(features, prep)).select("customer_id", "churn_probability")
+    return C.calibrated(scored, IsotonicRegressionModel.load(f"{saved_run}/calibration"))
+
+
 def best_model_evaluation(spark, tables_dir, as_of=None, seed: int = 42, output: str | None = None):
     """Train on the feature table and evaluate the best model on its test customers: the report
     with its counts, also written to ``<output>/evaluation``. ``<output>/important_features`` gets
@@ -615,6 +654,33 @@ def next_quarter_churn_forecast(spark, tables_dir, score_at="2024-10-01 00:00:00
         "customer_id", "churn_probability", F.col("label").alias("actual_churn"))
 
 
+def time_until_churn(spark, tables_dir, as_of=None, seed: int = 42, output: str | None = None):
+    """How likely each customer's stay exceeds a year, and how many more days those still there will
+    stay. Learns from the training customers, those still there included, and keeps the model in
+    ``<output>/model``. A customer without a label counts as still there."""
+    from churnlab.operators import survival as SV
+    from churnlab.operators.prepare import stratified_split as split
+    from churnlab.plans.forecast import ATTRIBUTES
+    from churnlab.sources.storage import job_folder
+    from churnlab.sources.tables import REQUIRED_COLUMNS
+    customers = _customers(spark, tables_dir)
+    text = [c for c in ATTRIBUTES if REQUIRED_COLUMNS["customers"][c] == "string"]
+    numeric = [c for c in ATTRIBUTES if c not in text]
+    left = F.col("churn_flag")
+    parts = split(customers.select("customer_id", left.cast("int").alias("label")), "customer_id",
+                  "label", 0.2, seed).select("customer_id", "split")
+    rows = stored(customers.select(
+        "customer_id", *ATTRIBUTES, left.alias("left"), SV.days_stayed(as_of).alias("stayed"))
+        .join(parts, "customer_id", "left")
+        .withColumn("stay_days", F.when(F.col("left").isNotNull(), F.col("stayed"))), "customer_stays")
+    model = SV.fit_stays(rows.where(F.col("split") == "train"), numeric, text)
+    model.write().overwrite().save(f"{output or job_folder(spark, 'time_until_churn')}/model")
+    there = F.coalesce(F.col("left") != 1, F.lit(True))
+    return SV.predict_stays(model, rows, numeric, text, F.col("stayed")).select(
+        "customer_id", "split", "stay_days", F.col("stay_probability").alias("stay_year_probability"),
+        F.when(there, F.col("days_left")).alias("days_left"))
+
+
 def churn_results_export(spark, tables_dir, output: str | None = None):
     """Best stored model's labelled scores with risk bands, written as one headed CSV folder;
     returns the rows read back from the written files."""
