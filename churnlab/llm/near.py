@@ -17,6 +17,7 @@ just miss the similarity are not paired with their whole group. No link between
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ from churnlab.llm.stored import settled, stored
 SLOTS_LOG2 = 20
 _SHIFT = np.uint64(64 - SLOTS_LOG2)
 _PARTS = 64
+#: Blocks of columns in which shared n-grams are looked for, one block at a time: only one block's
+#: rows are on their way between tasks at once.
+BLOCKS = 4
 #: Sets that have an n-gram, from which on it is multiplied by differences. Both ways find the same.
 CROWD = 32
 
@@ -56,8 +60,8 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
 
 
 def _sizes_and_sketch(texts: DataFrame, size: int) -> DataFrame:
-    """A row per document (doc_id, node: a hash of its set, n: its size), and rows with parts of
-    the task's sketch (n: number of the part, counts)."""
+    """A row per document (doc_id, version: which text it is if the id repeats, node: a hash of its
+    set, n: its size), and rows with parts of the task's sketch (n: number of the part, counts)."""
 
     def run(batches):
         counts = np.zeros(1 << SLOTS_LOG2, np.uint32)
@@ -71,15 +75,14 @@ def _sizes_and_sketch(texts: DataFrame, size: int) -> DataFrame:
                 np.add.at(node, owner + first, W.mix(hashes))
                 n += np.bincount(owner + first, minlength=len(n))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(node.view(np.int64)), pa.array(n),
-                 pa.nulls(len(batch), pa.binary())], names=["doc_id", "node", "n", "counts"])
+                [batch.column(0), batch.column(2), pa.array(node.view(np.int64)), pa.array(n),
+                 pa.nulls(len(batch), pa.binary())], names=["doc_id", "version", "node", "n", "counts"])
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(_PARTS, pa.int64()), pa.nulls(_PARTS, pa.int64()),
-             pa.array(np.arange(_PARTS)),
+            [*[pa.nulls(_PARTS, pa.int64())] * 3, pa.array(np.arange(_PARTS)),
              pa.array([part.tobytes() for part in np.split(counts, _PARTS)], pa.binary())],
-            names=["doc_id", "node", "n", "counts"])
+            names=["doc_id", "version", "node", "n", "counts"])
 
-    return texts.mapInArrow(run, "doc_id long, node long, n long, counts binary")
+    return texts.mapInArrow(run, "doc_id long, version long, node long, n long, counts binary")
 
 
 def _added(parts: DataFrame, by: list[str]) -> DataFrame:
@@ -260,9 +263,13 @@ def _shared(texts: DataFrame, counts, size: int, percent: int) -> DataFrame:
     (how much of what the set lists is shared). A set that shares much is close to the middle of its
     group, and many others are near it."""
     postings = stored(_firsts(texts, counts, size, percent), "near_firsts")
-    met = (postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-           .where("least != most").select("shingle"))
-    shared = stored(postings.join(met, "shingle").distinct(), "near_shared")
+    blocks = []
+    for number in range(BLOCKS):
+        block = postings.where(F.pmod("shingle", F.lit(BLOCKS)) == number)
+        met = (block.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+               .where("least != most").select("shingle"))
+        blocks.append(stored(block.join(met, "shingle").distinct(), "near_shared"))
+    shared = reduce(DataFrame.unionByName, blocks)
     central = shared.groupBy("node").agg((F.count("*") / F.first("n")).alias("central"))
     return shared.join(central, "node")
 
@@ -281,9 +288,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
-    texts = docs.select("doc_id", W.utf8().alias("text"))
+    texts = docs.select("doc_id", W.utf8().alias("text"), F.xxhash64("text").alias("version"))
     first = stored(_sizes_and_sketch(texts, size), "near_sets")
-    sets = first.where("counts is null").select("doc_id", "node", "n")
+    sets = first.where("counts is null").select("doc_id", "version", "node", "n")
     parts = first.where("counts is not null").select(
         "n", "counts", (F.xxhash64("counts") % 64).alias("salt"))
     sketch = b"".join(bytes(r.counts) for r in
@@ -294,9 +301,11 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     counts = spark.sparkContext.broadcast(sketch)
     shared = settled(spark, lambda: _shared(texts, counts, size, percent), "near_central")
 
-    owners = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    owners = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"),
+                                      F.min_by("version", "doc_id").alias("version"))
     held = owners.join(shared.select("node").distinct(), "node")
-    held = stored(texts.join(held, "doc_id").dropDuplicates(["node"]).select("node", "text"), "near_texts")
+    held = stored(texts.join(held, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+                  .select("node", "text"), "near_texts")
 
     # First every set is compared with one central set.
     best = (_product(shared, _hubs(shared), percent, "node_a != node_b").groupBy("a")

@@ -28,6 +28,9 @@ def stored(table: DataFrame, job: str) -> DataFrame:
     spark = table.sparkSession
     path = working_folder(spark, job)
     table.write.parquet(path)
+    # Executors keep the shuffle files of a finished step until the JVM here has collected its plan,
+    # which without memory pressure can take half an hour.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -78,6 +78,13 @@ def test_near_duplicates(make_docs, monkeypatch, size, percent, crowd):
         900: (0, 900), 901: (0, 901), 902: (0, 902), 903: (1, 903)}
 
 
+def test_near_duplicates_of_an_id_with_two_texts(make_docs):
+    one, two = prose(150, 1), prose(150, 2)
+    rows = [(1, one), (1, two), (2, changed(one, 1, 3)), (3, changed(two, 1, 4)), (4, prose(150, 5))]
+    got = near_duplicates(make_docs([(i, " ".join(w)) for i, w in rows], odd=False))
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_remove_repeats(make_docs):
     rows, seen, want = corpus(), set(), {}
     for i, text in rows:
