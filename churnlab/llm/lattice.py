@@ -10,14 +10,15 @@ product over its words.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 #: Put before each word, as the vocabulary does.
 MARK = "▁"
-#: Longer words are cut into parts of so many characters, which no piece crosses.
-PART = 100
+#: Words of up to so many characters are worked on together, longer ones by classes of doubled length,
+#: so that one long word doesn't widen the table of all others.
+SHORT = 100
 
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,7 +84,9 @@ class Vocabulary:
                 piece = np.r_[piece, np.full(len(missing), self.unknown)]
             found.append((place[at] + length, np.full(len(at), length), word[at], piece))
         end, length, word, piece = map(np.concatenate, zip(*found, strict=True))
-        key = (end * (PART + 1) + length).astype(np.uint16)
+        key = end * (max(self.tables, default=1) + 1) + length
+        if key.max(initial=0) < 1 << 16:  # sorts many times faster
+            key = key.astype(np.uint16)
         order = np.argsort(key, kind="stable")
         end, length, word, piece = end[order], length[order], word[order], piece[order]
         cuts = np.flatnonzero(np.diff(key[order])) + 1
@@ -103,14 +106,13 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
                        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))])
 
 
-def _parts(words: Sequence[str]) -> tuple[list[str], np.ndarray]:
-    """Marked words in parts of bounded length, and the first part of each word."""
-    parts, first = [], []
-    for word in words:
-        word = MARK + word
-        first.append(len(parts))
-        parts += [word[i:i + PART] for i in range(0, len(word), PART)]
-    return parts, np.array(first, np.int64)
+def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Marked words of similar length, with their numbers."""
+    sizes = np.array([len(word) + len(MARK) for word in words])
+    classes = np.ceil(np.log2(np.maximum(sizes / SHORT, 1)))
+    for one in np.unique(classes):
+        numbers = np.flatnonzero(classes == one)
+        yield numbers, [MARK + words[i] for i in numbers]
 
 
 def _forward(edges: list, sizes: np.ndarray, logs: np.ndarray) -> np.ndarray:
@@ -125,12 +127,11 @@ def _forward(edges: list, sizes: np.ndarray, logs: np.ndarray) -> np.ndarray:
 
 def word_scores(vocabulary: Vocabulary, logs: np.ndarray, words: Sequence[str]) -> np.ndarray:
     """Log-probability of each word under each column of ``logs`` (pieces by models)."""
-    if not len(words):
-        return np.zeros((0, logs.shape[1]))
-    parts, first = _parts(words)
-    edges, sizes = vocabulary.edges(parts)
-    alpha = _forward(edges, sizes, logs)
-    return np.add.reduceat(alpha[sizes, np.arange(len(parts))], first)
+    out = np.zeros((len(words), logs.shape[1]))
+    for numbers, marked in _by_length(words):
+        edges, sizes = vocabulary.edges(marked)
+        out[numbers] = _forward(edges, sizes, logs)[sizes, np.arange(len(marked))]
+    return out
 
 
 def expected_pieces(vocabulary: Vocabulary, logs: np.ndarray, words: Sequence[str],
@@ -138,13 +139,16 @@ def expected_pieces(vocabulary: Vocabulary, logs: np.ndarray, words: Sequence[st
     """How often each piece is expected in the words, each word taken ``counts`` times; counts
     has a row per word and a column per corpus, ``logs`` is one model's."""
     out = np.zeros((vocabulary.size, counts.shape[1]))
-    if not len(words):
-        return out
-    parts, first = _parts(words)
-    counts = np.repeat(counts, np.diff(np.r_[first, len(parts)]), axis=0)
-    edges, sizes = vocabulary.edges(parts)
+    for numbers, marked in _by_length(words):
+        out += _expected(vocabulary, logs, marked, counts[numbers])
+    return out
+
+
+def _expected(vocabulary: Vocabulary, logs: np.ndarray, marked: list[str], counts: np.ndarray) -> np.ndarray:
+    out = np.zeros((vocabulary.size, counts.shape[1]))
+    edges, sizes = vocabulary.edges(marked)
     alpha = _forward(edges, sizes, logs[:, None])[:, :, 0]
-    every = np.arange(len(parts))
+    every = np.arange(len(marked))
     beta = np.full(alpha.shape, -np.inf)
     beta[sizes, every] = 0.0
     whole = alpha[sizes, every]

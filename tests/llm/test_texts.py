@@ -41,12 +41,14 @@ def test_word_scores_sum_over_all_segmentations(vocabulary):
             return sum(math.exp(small.start[p]) * rest(end) for end, p in ways)
         return rest(0)
 
-    words = ["ab", "abba", "c", "", "abcab" * 4, "a" * 90]
+    words = ["ab", "abba", "c", "", "abcab" * 4, "a" * 90, "abcab" * 25, "ba" * 120]
     got = L.word_scores(small, small.start[:, None], words)[:, 0]
     assert np.allclose(got, [math.log(total(L.MARK + w)) for w in words])
-    counts = np.array([[2.0], [1.0], [1.0]])
-    expected = L.expected_pieces(small, small.start, ["ab", "abba", "c"], counts)
-    assert expected[pieces["▁a"]] + expected[pieces["▁ab"]] + expected[pieces["▁"]] == pytest.approx(4)
+    counts = np.array([[2.0], [1.0], [1.0], [1.0]])
+    expected = L.expected_pieces(small, small.start, ["ab", "abba", "c", "ab" * 200], counts)[:, 0]
+    assert expected[pieces["▁a"]] + expected[pieces["▁ab"]] + expected[pieces["▁"]] == pytest.approx(5)
+    sizes = np.array([len(piece) for piece in pieces] + [1])
+    assert expected @ sizes == pytest.approx(2 * 3 + 5 + 2 + 401)
 
 
 def test_languages(make_docs, vocabulary):
