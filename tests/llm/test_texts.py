@@ -15,7 +15,7 @@ from churnlab.llm.likelihood import text_likelihood
 from churnlab.llm.mixing import mix_sources
 from churnlab.llm.pages import extract_main_text, main_text, train_extractor
 from churnlab.llm.personal import find_personal_data
-from churnlab.llm.secrets import find_secrets, train_network
+from churnlab.llm.secrets import AFTER, BEFORE, FROM, _candidates, find_secrets, train_network
 
 TEXTS = {"en": "the weather is lovely and we would like to walk along the river this morning with friends",
          "de": "das Wetter ist schön und wir möchten heute morgen mit Freunden am Fluss entlang gehen",
@@ -107,6 +107,16 @@ def test_secrets(make_docs):
     assert got[2] == [("access", 0, 20)] and got[3] == [("hex", 0, 24)] and got[900] == []
 
 
+@pytest.mark.parametrize(("text", "tokens"), [
+    ("the key is qwertyuiopasdfghjkl", ["qwertyuiopasdfghjkl"]), ("pw: hunter2, pw: hunterx", ["hunter2", "hunterx"]),
+    ("keyboards and keys", []), ("token abcdef9 " + "x" * 90 + "7", ["abcdef9", "x" * 90 + "7"])])
+def test_candidates_for_secrets(text, tokens):
+    # Made-up passwords.
+    found = _candidates(text, [])
+    assert [text[start:end] for start, end, _, _ in found] == tokens
+    assert {len(window) for *_, window in found} <= {BEFORE + FROM + AFTER}
+
+
 def test_secret_network_tells_keys_from_numbers():
     draw = random.Random(1)
     make = [lambda: "".join(draw.choice("0123456789abcdef") for _ in range(32)),
