@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.functions.clock import resolve_as_of, ts_literal
+from churnlab.sources.storage import stored
 from churnlab.sources.tables import SOURCE_TABLES
 
 # The date column checked for future dates in each input.
@@ -40,6 +41,15 @@ class IntegrityError(ValueError):
     """The customer table breaks the one-row-per-id precondition of the feature joins."""
 
 
+def _rows_with(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys``, a table of one column.
+
+    The keys are stored first, so that Spark knows their size when it plans: few keys are sent to
+    the rows, and only many make it shuffle the rows themselves.
+    """
+    return df.join(stored(keys, "failing_keys"), keys.columns, "left_semi")
+
+
 def repeated_groups(df: DataFrame) -> DataFrame:
     """Distinct rows stored more than once, with their count ``_k`` (NULLs compare equal).
 
@@ -47,19 +57,17 @@ def repeated_groups(df: DataFrame) -> DataFrame:
     instead of whole rows (free-text columns can be long); only rows whose hash occurs
     twice or more are then grouped exactly on all columns, so a hash collision can never
     count as a repeat. Copies collapse map-side in the partial aggregates, so even a row
-    stored millions of times stays cheap. The candidate hashes are semi-joined without a
-    hint: adaptive execution broadcasts them when their measured size is small and keeps a
-    shuffle join (splitting a hot hash) otherwise.
+    stored millions of times stays cheap.
     """
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
     candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1") \
         .select("_h")
-    rows = hashed.join(candidates, "_h", "left_semi").drop("_h")
+    rows = _rows_with(hashed, candidates).drop("_h")
     return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).where("_k > 1")
 
 
-def _checks(name: str, df: DataFrame, customer_ids: DataFrame, as_of) -> dict[str, Column]:
+def _checks(name: str, as_of) -> dict[str, Column]:
     """Row-level predicates of the checks that can be decided row by row."""
     date_col = F.col(DATE_COLUMNS[name])
     return {
@@ -68,43 +76,25 @@ def _checks(name: str, df: DataFrame, customer_ids: DataFrame, as_of) -> dict[st
     }
 
 
-def _table_report(name: str, df: DataFrame, customer_ids: DataFrame, as_of) -> DataFrame:
-    checks = _checks(name, df, customer_ids, as_of)
-    simple = df.agg(*[F.count_if(c).alias(k) for k, c in checks.items()],
-                    F.count(F.lit(1)).alias("_rows"))
-    repeats = repeated_groups(df).agg(
-        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("repeated_row"))
-    if name == "customers":
-        fourth = df.agg((F.count(F.lit(1)) - F.count_distinct("customer_id"))
-                        .alias("duplicate_key"))
-        fourth_name = "duplicate_key"
-    else:
-        fourth = (df.where(F.col("customer_id").isNotNull())
-                  .join(customer_ids, "customer_id", "left_anti")
-                  .agg(F.count(F.lit(1)).alias("unknown_customer")))
-        fourth_name = "unknown_customer"
-    # Three one-row aggregates side by side.
-    joined = (simple.withColumn("_k", F.lit(1))
-              .join(repeats.withColumn("_k", F.lit(1)), "_k")
-              .join(fourth.withColumn("_k", F.lit(1)), "_k"))
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("check_name"), F.col(k).cast("bigint").alias("failing_rows"))
-        for k in ["null_key", "repeated_row", "future_dated", fourth_name]])).alias("_r")
-    return joined.select(F.lit(name).alias("table_name"), rows).select(
-        "table_name", "_r.check_name", "_r.failing_rows")
-
-
-def source_integrity_report(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
+def source_integrity_report(tables: Mapping[str, DataFrame], as_of=None,
+                            quarantined: DataFrame | None = None) -> DataFrame:
     """Four integrity counts per input table: null_key, repeated_row, future_dated, and
-    duplicate_key (customers) or unknown_customer (fact tables)."""
-    as_of = resolve_as_of(as_of)
-    ids = tables["customers"].where(F.col("customer_id").isNotNull()).select(
-        "customer_id").distinct()
-    out = None
-    for name in SOURCE_TABLES:
-        part = _table_report(name, tables[name], ids, as_of)
-        out = part if out is None else out.unionByName(part)
-    return out
+    duplicate_key (customers) or unknown_customer (fact tables). They are counted on
+    ``quarantined``, the stored rows of ``quarantine_rows``, if these exist already."""
+    failing = quarantine_rows(tables, as_of) if quarantined is None else quarantined
+    counts = failing.where("check_name != 'duplicate_key'").groupBy("table_name", "check_name").agg(
+        F.count(F.lit(1)).alias("failing_rows"))
+    # Of a repeated id, all rows are quarantined, but all except one count as failing.
+    keys = tables["customers"].agg(
+        F.lit("customers").alias("table_name"), F.lit("duplicate_key").alias("check_name"),
+        (F.count(F.lit(1)) - F.count_distinct("customer_id")).alias("failing_rows"))
+    checks = failing.sparkSession.createDataFrame(
+        [(name, check) for name in SOURCE_TABLES for check in
+         ("null_key", "repeated_row", "future_dated",
+          "duplicate_key" if name == "customers" else "unknown_customer")],
+        "table_name string, check_name string")
+    return checks.join(F.broadcast(counts.unionByName(keys)), ["table_name", "check_name"], "left").select(
+        "table_name", "check_name", F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"))
 
 
 def quarantine_rows(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
@@ -114,15 +104,14 @@ def quarantine_rows(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     keys contribute each failing row.
     """
     as_of = resolve_as_of(as_of)
-    ids = tables["customers"].where(F.col("customer_id").isNotNull()).select(
-        "customer_id").distinct()
+    ids = tables["customers"].where(F.col("customer_id").isNotNull()).select("customer_id")
     parts = []
     for name in SOURCE_TABLES:
         df = tables[name]
         row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
         # Row-level checks in one scan: each row lists the checks it fails.
         failed = F.filter(F.array(*[F.when(cond, F.lit(check))
-                                    for check, cond in _checks(name, df, ids, as_of).items()]),
+                                    for check, cond in _checks(name, as_of).items()]),
                           lambda c: c.isNotNull())
         parts.append(df.select(F.explode(failed).alias("check_name"), row_json.alias("row_json"))
                      .select(F.lit(name).alias("table_name"), "check_name", "row_json"))
@@ -137,12 +126,13 @@ def quarantine_rows(tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
         if name == "customers":
             dup = df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k")).where(
                 "_k > 1 AND customer_id IS NOT NULL")
-            parts.append(df.join(dup.select("customer_id"), "customer_id", "left_semi").select(
+            parts.append(_rows_with(df, dup.select("customer_id")).select(
                 F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
                 row_json.alias("row_json")))
         else:
-            parts.append(df.where(F.col("customer_id").isNotNull())
-                         .join(ids, "customer_id", "left_anti").select(
+            unknown = (df.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+                       .join(ids, "customer_id", "left_anti"))
+            parts.append(_rows_with(df, unknown).select(
                 F.lit(name).alias("table_name"), F.lit("unknown_customer").alias("check_name"),
                 F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json")))
     out = parts[0]

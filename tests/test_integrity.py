@@ -40,3 +40,21 @@ def test_quarantine_rows_agree_with_report_counts(spark, odd):
         .groupBy("customer_id").count().where("count > 1")
     dup_rows = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     assert quarantined.get(("customers", "duplicate_key"), 0) == dup_rows
+
+
+def test_few_failing_rows_do_not_shuffle_the_others(spark):
+    rows = spark.range(5000).select((F.col("id") % 4999).alias("k"), F.lit("text").alias("s"))
+    groups = I.repeated_groups(rows)
+    assert [tuple(r) for r in groups.collect()] == [(0, "text", 2)]
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_report_of_tables_without_failures(spark, tmp_path):
+    from churnlab import jobs
+    from churnlab.sources.tables import REQUIRED_COLUMNS
+    for name in SOURCE_TABLES:
+        schema = ", ".join(f"{c} {t}" for c, t in REQUIRED_COLUMNS[name].items())
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    report = jobs.source_integrity_report(spark, str(tmp_path)).collect()
+    assert len(report) == 24 and all(r.failing_rows == 0 for r in report)
