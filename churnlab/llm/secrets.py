@@ -11,6 +11,7 @@ training, and the threshold is the highest that still finds the wanted share of
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,8 @@ KINDS = ("assign", "access", "hex", "learned")
 
 #: Characters read before a candidate, from its start, and after its end.
 BEFORE, FROM, AFTER = 16, 48, 16
+#: Different candidates that the network learns from in one task.
+BLOCK = 1 << 13
 #: Characters by kind; all others are one more.
 _CLASSES = ("abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "0123456789",
             "=", ":", "\"'", " \t\r\n", ".", "+/", "-_", "@", "\0")
@@ -86,62 +89,137 @@ class SecretNetwork:
     threshold: float = 1.0
 
     def margin(self, windows: list[str]) -> np.ndarray:
-        response = np.maximum(_patches(windows) @ self.filters + self.bias, 0).max(axis=1)
-        return response @ self.weights
+        parts = [np.zeros(0, np.float32)]
+        for i in range(0, len(windows), 2000):
+            response = np.maximum(_patches(windows[i:i + 2000]) @ self.filters + self.bias, 0).max(axis=1)
+            parts.append(response @ self.weights)
+        return np.concatenate(parts)
+
+    def chance(self, margin: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -50, 50)))
 
     def probability(self, windows: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margin(windows) + self.offset, -50, 50)))
+        return self.chance(self.margin(windows))
+
+
+def _network(parameters: np.ndarray, filters: int) -> SecretNetwork:
+    """The network whose filters, bias and weights are parts of one array."""
+    return SecretNetwork(parameters[:-2 * filters].reshape(-1, filters), parameters[-2 * filters:-filters],
+                         parameters[-filters:])
+
+
+def _study(state: np.ndarray, filters: int, windows: list[str], labels: np.ndarray, learn: np.ndarray,
+           random: np.random.Generator) -> np.ndarray:
+    """One pass over the candidates ``learn`` with Adam. The state is the parameters, both moments of
+    their gradients, and the number of steps so far."""
+    state = state.copy()
+    parameters, mean, square = state[:-1].reshape(3, -1)
+    net = _network(parameters, filters)
+    for batch in np.array_split(random.permutation(learn), max(1, len(learn) // 64)):
+        if not len(batch):
+            continue
+        patches = _patches([windows[i] for i in batch], random.random(len(batch)) < 0.5)
+        raw = patches @ net.filters + net.bias
+        place = raw.argmax(axis=1)
+        top = np.maximum(np.take_along_axis(raw, place[:, None], 1)[:, 0], 0)
+        error = (1 / (1 + np.exp(-np.clip(top @ net.weights, -50, 50))) - labels[batch]) / len(batch)
+        back = error[:, None] * net.weights * (top > 0)
+        chosen = np.take_along_axis(patches, place[:, :, None], 1)
+        gradient = np.concatenate([np.einsum("bfi,bf->if", chosen, back).ravel(), back.sum(axis=0), error @ top])
+        state[-1] += 1
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient * gradient - square)
+        parameters -= 0.01 * (mean / (1 - 0.9 ** state[-1])) / (np.sqrt(square / (1 - 0.999 ** state[-1])) + 1e-8)
+    return state
 
 
-def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.98,
-                  filters: int = 24, epochs: int = 12, seed: int = 5) -> SecretNetwork | None:
+def fit_network(each: Callable[[Callable], list[np.ndarray]], recall: float = 0.98,
+                filters: int = 24, epochs: int = 12, seed: int = 5) -> SecretNetwork | None:
     """Fit on two thirds of the labelled candidates, calibrate on the rest. None if there are
-    too few of either label to learn from."""
-    if min(labels.sum(), (~labels).sum()) < 12:
+    too few of either label to learn from.
+
+    The candidates lie in blocks. ``each`` applies a function of a block's number, windows and labels
+    to every block, and returns the arrays of numbers that it gives. In each epoch every block
+    improves the same network, and the mean of the improved ones is the next.
+    """
+    counts = sum(each(lambda block, windows, labels: np.array([labels.sum(), (~labels).sum()])), np.zeros(2))
+    if counts.min() < 12:
         return None
+
+    def parts(block: int, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.random.default_rng([seed, block]).permutation(len(labels))
+        held = np.arange(len(labels)) % 3 == 0
+        return order[held], order[~held]
+
     random = np.random.default_rng(seed)
-    order = random.permutation(len(labels))
-    held, learn = order[::3], np.setdiff1d(order, order[::3])
-    inputs = _WIDTH * (len(_CLASSES) + 1)
-    net = SecretNetwork(random.normal(0, 0.2, (inputs, filters)).astype(np.float32),
-                        np.zeros(filters, np.float32), random.normal(0, 0.2, filters).astype(np.float32))
-    parameters = [net.filters, net.bias, net.weights]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    step = 0
-    for _ in range(epochs):
-        for batch in np.array_split(random.permutation(learn), max(1, len(learn) // 64)):
-            patches = _patches([windows[i] for i in batch], random.random(len(batch)) < 0.5)
-            raw = patches @ net.filters + net.bias
-            place = raw.argmax(axis=1)
-            top = np.maximum(np.take_along_axis(raw, place[:, None], 1)[:, 0], 0)
-            error = (1 / (1 + np.exp(-np.clip(top @ net.weights, -50, 50))) - labels[batch]) / len(batch)
-            back = error[:, None] * net.weights * (top > 0)
-            chosen = np.take_along_axis(patches, place[:, :, None], 1)
-            gradients = [np.einsum("bfi,bf->if", chosen, back), back.sum(axis=0), error @ top]
-            step += 1
-            for p, g, (m, v) in zip(parameters, gradients, moments, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    margin, truth = net.margin([windows[i] for i in held]), labels[held]
+    size = (_WIDTH * (len(_CLASSES) + 1) + 2) * filters
+    state = np.zeros(3 * size + 1, np.float32)
+    state[:size] = random.normal(0, 0.2, size)
+    state[size - 2 * filters:size - filters] = 0
+    for epoch in range(epochs):
+        state = np.mean(each(lambda block, windows, labels: _study(
+            state, filters, windows, labels, parts(block, labels)[1],
+            np.random.default_rng([seed, block, epoch]))), axis=0, dtype=np.float64).astype(np.float32)
+    net = _network(state[:size], filters)
+
+    def margins(block: int, windows: list[str], labels: np.ndarray) -> np.ndarray:
+        """Margins of the candidates kept back, in hundredths, with their labels and how often each occurs."""
+        held = parts(block, labels)[0]
+        margin = np.floor(100 * np.clip(net.margin([windows[i] for i in held]), -50, 50))
+        pairs, times = np.unique(np.stack([margin, labels[held]], axis=1), axis=0, return_counts=True)
+        return np.column_stack([pairs, times]).ravel()
+
+    found = np.concatenate(each(margins)).reshape(-1, 3)
+    pairs, at = np.unique(found[:, :2], axis=0, return_inverse=True)
+    margin, truth, times = (pairs[:, 0] / 100).astype(np.float32), pairs[:, 1], np.bincount(at, found[:, 2])
     for _ in range(500):
-        error = 1 / (1 + np.exp(-np.clip(net.slope * margin + net.offset, -50, 50))) - truth
-        net.slope = max(1e-3, net.slope - 0.1 * float((error * margin).mean() + 0.01 * (net.slope - 1)))
-        net.offset -= 0.1 * float(error.mean())
+        error = (net.chance(margin) - truth) * times / times.sum()
+        net.slope = max(1e-3, net.slope - 0.1 * float(error @ margin + 0.01 * (net.slope - 1)))
+        net.offset -= 0.1 * float(error.sum())
     if truth.any():
-        chance = net.probability([windows[i] for i in held])
-        net.threshold = float(np.quantile(chance[truth], 1 - recall, method="lower"))
+        so_far = np.cumsum(times * truth)
+        lowest = np.searchsorted(so_far, np.floor((so_far[-1] - 1) * (1 - recall)), side="right")
+        net.threshold = float(net.chance(margin[lowest:lowest + 1])[0])
     return net
 
 
-def find_secrets(docs: DataFrame, sample: int = 6_000, recall: float = 0.98) -> DataFrame:
+def train_network(windows: list[str], labels: np.ndarray, **settings) -> SecretNetwork | None:
+    """``fit_network`` on candidates at hand, as one block."""
+    return fit_network(lambda work: [work(0, windows, labels)], **settings)
+
+
+def labelled_blocks(tokens: DataFrame) -> DataFrame:
+    """All different candidates, dealt by a hash into blocks of about ``BLOCK``: a row per block."""
+    different = tokens.select("window", "found").distinct()
+    blocks = max(1, different.count() // BLOCK)
+    return different.groupBy(F.pmod(F.xxhash64("window"), F.lit(blocks)).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("window", "found"))).alias("tokens")).select(
+        "block", F.col("tokens.window").alias("windows"), F.col("tokens.found").alias("labels"))
+
+
+def _each(blocks: DataFrame) -> Callable[[Callable], list[np.ndarray]]:
+    def apply(work: Callable) -> list[np.ndarray]:
+        def run(batches):
+            for batch in batches:
+                for i, block in enumerate(batch.column(0).to_pylist()):
+                    result = work(block, batch.column(1)[i].as_py(), np.array(batch.column(2)[i].as_py(), bool))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block]), pa.array([np.asarray(result, np.float64).tobytes()], pa.binary())],
+                        names=["block", "result"])
+
+        rows = blocks.mapInArrow(run, "block long, result binary").collect()  # a few numbers per candidate at most
+        return [np.frombuffer(r.result) for r in sorted(rows, key=lambda r: r.block)]
+
+    return apply
+
+
+def find_secrets(docs: DataFrame, recall: float = 0.98) -> DataFrame:
     """Secrets in every whole text.
 
     Returns a row per row of ``docs``: doc_id and spans, an array of (start, end, kind) in
     order, in code points, the end exclusive. Kinds are assign, access, hex, and learned for
-    what only the network finds. NULL texts have none. ``sample`` bounds the labelled candidates
-    that the network is trained on, half of them findings; they are chosen by a hash, so reruns
-    agree. Without enough findings to learn from, only the formats are applied.
+    what only the network finds. NULL texts have none. The network learns from all different
+    candidates. Without enough findings to learn from, only the formats are applied.
     """
     span = "struct<start:int,end:int,kind:int>"
     token = "struct<start:int,end:int,found:boolean,window:string>"
@@ -165,20 +243,15 @@ def find_secrets(docs: DataFrame, sample: int = 6_000, recall: float = 0.98) ->
     scanned = stored(docs.select("doc_id", whole_text().alias("text")).mapInArrow(scan, schema),
                      "secret_candidates")
     tokens = scanned.select(F.explode("tokens").alias("t")).select("t.found", "t.window")
-    labelled = [r for found in (True, False) for r in
-                tokens.where(F.col("found") == found).distinct()
-                .orderBy(F.xxhash64("window"), "window").limit(sample // 2).collect()]
-    network = train_network([r.window for r in labelled], np.array([r.found for r in labelled], bool),
-                            recall)
+    network = fit_network(_each(stored(labelled_blocks(tokens), "labelled_candidates")), recall)
 
     def judge(batches):
         for batch in batches:
             spans, tokens = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             owner = [(row, t) for row, ts in enumerate(tokens) for t in ts if not t["found"]]
-            for i in range(0, len(owner), 2000) if network else ():
-                part = owner[i:i + 2000]
-                chance = network.probability([t["window"] for _, t in part])
-                for (row, t), sure in zip(part, chance >= network.threshold, strict=True):
+            if network:
+                chance = network.probability([t["window"] for _, t in owner])
+                for (row, t), sure in zip(owner, chance >= network.threshold, strict=True):
                     if sure:
                         spans[row].append(dict(start=t["start"], end=t["end"], kind=3))
             spans = [[dict(s, kind=KINDS[s["kind"]]) for s in

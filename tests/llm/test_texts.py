@@ -15,7 +15,8 @@ from churnlab.llm.likelihood import text_likelihood
 from churnlab.llm.mixing import mix_sources
 from churnlab.llm.pages import extract_main_text, main_text, train_extractor
 from churnlab.llm.personal import find_personal_data
-from churnlab.llm.secrets import AFTER, BEFORE, FROM, _candidates, find_secrets, train_network
+from churnlab.llm.secrets import (AFTER, BEFORE, FROM, _candidates, _each, find_secrets, fit_network, labelled_blocks,
+                                  train_network)
 
 TEXTS = {"en": "the weather is lovely and we would like to walk along the river this morning with friends",
          "de": "das Wetter ist schön und wir möchten heute morgen mit Freunden am Fluss entlang gehen",
@@ -129,6 +130,19 @@ def test_secret_network_tells_keys_from_numbers():
     assert train_network(windows[:3], labels[:3]) is None
 
 
+def test_secret_network_learns_from_all_candidates(spark):
+    # Made-up keys and numbers.
+    rows = spark.range(20_000).selectExpr(
+        "id % 10 = 0 as found",
+        "rpad(concat('see the text ...', if(id % 10 = 0, md5(string(id)), concat(id, '-', id * 7))), 80, ' ') as window")
+    blocks = labelled_blocks(rows.unionAll(rows)).cache()
+    assert blocks.count() == 2
+    assert blocks.selectExpr("sum(size(windows))", "sum(size(filter(labels, x -> x)))").first() == (20_000, 2_000)
+    network = fit_network(_each(blocks), epochs=2)
+    new = ["see the text ..." + text.ljust(64) for text in ("0a1b2c3d4e5f60718293a4b5c6d7e8f9", "31337-219359")]
+    assert (network.probability(new) >= network.threshold).tolist() == [True, False]
+
+
 def test_source_mix(make_docs):
     rows = [(i, "w " * (5 + i % 9), None, "abc"[i % 7 % 3] if i % 11 else None) for i in range(600)]
     got = mix_sources(make_docs(rows)).collect()
